@@ -44,7 +44,7 @@ def epoch_ms_of(ts) -> Column:
 def utc_timestamp_ntz(ms) -> Column:
     """Wall-clock UTC time of an epoch-millisecond value, as timestamp_ntz."""
     micros = (_col(ms) * F.lit(1000)).cast("long")
-    return F.timestampadd("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def format_day_first(ms) -> Column:
