@@ -14,13 +14,17 @@ def _col(c):
 
 
 def is_buy(event_type="event_type") -> Column:
-    """True when the event type contains ``buy``; never null."""
-    return F.coalesce(_col(event_type).contains("buy"), F.lit(False))
+    """True when the event type contains ``buy``.
+
+    Null for a null event type, which filters, ``when`` and ``count_if`` all
+    treat as not true.  Kept as a bare ``contains`` so that filters reach the
+    Parquet scan as ``StringContains``."""
+    return _col(event_type).contains("buy")
 
 
 def is_sell(event_type="event_type") -> Column:
-    """True when the event type contains ``sell``; never null."""
-    return F.coalesce(_col(event_type).contains("sell"), F.lit(False))
+    """True when the event type contains ``sell`` (null for a null type)."""
+    return _col(event_type).contains("sell")
 
 
 def side_predicate(side: str, event_type="event_type") -> Column:

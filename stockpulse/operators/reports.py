@@ -38,7 +38,7 @@ def side_trades(trades: DataFrame, side: str, match: str = "substring") -> DataF
     if match == "substring":
         return trades.where(side_predicate(side))
     if match == "prefix":
-        return trades.where(F.coalesce(F.col("event_type").startswith(f"{side}_"), F.lit(False)))
+        return trades.where(F.col("event_type").startswith(f"{side}_"))
     raise ValueError("match must be 'substring' or 'prefix'")
 
 
