@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.operators import prices
+from stockpulse.operators import clusters, correlation, prices
 from stockpulse.sources import tables
 
 
@@ -67,6 +67,17 @@ def ewma_prices(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> DataF
     return prices.ewma_prices(tables.quote_payloads(spark, data_dir), alpha=alpha)
 
 
+def return_correlations(spark: SparkSession, data_dir: str, min_days: int = 20) -> DataFrame:
+    """Correlation of daily returns between every pair of stocks."""
+    return correlation.return_correlations(prices.daily_returns(_history(spark, data_dir)), min_days=min_days)
+
+
+def stock_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
+    """Stocks grouped into ``k`` clusters by return and relative volatility."""
+    summary = prices.summary_statistics(_history(spark, data_dir))
+    return clusters.stock_clusters(summary, k=k, seed=seed)
+
+
 def quote_payload_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stock health of the saved quote response."""
     return prices.quote_payload_health(tables.quote_payloads(spark, data_dir))
@@ -185,3 +196,14 @@ SELECT q.stock_name,
        COALESCE(parsed AND usable > 0, false) AS has_summary
 FROM quote_payloads q LEFT JOIN agg ON q.stock_name = agg.stock_name
 """
+
+RETURN_CORRELATIONS_SQL = f"""
+WITH {HISTORY_CTE}, {USABLE_RETURNS_CTE},
+r AS (SELECT stock_name, date, daily_return FROM returns WHERE daily_return IS NOT NULL)
+SELECT a.stock_name AS stock_a, b.stock_name AS stock_b, COUNT(*) AS n_days,
+       CASE WHEN var_pop(a.daily_return) > 1e-12 * avg(a.daily_return * a.daily_return)
+             AND var_pop(b.daily_return) > 1e-12 * avg(b.daily_return * b.daily_return)
+            THEN corr(a.daily_return, b.daily_return) END AS correlation
+FROM r a JOIN r b ON a.date = b.date AND a.stock_name < b.stock_name
+GROUP BY 1, 2 HAVING COUNT(*) >= 20
+"""
