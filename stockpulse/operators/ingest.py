@@ -53,28 +53,59 @@ def _base_reason(text, doc):
     )
 
 
-def classify_call_records(records: DataFrame) -> DataFrame:
-    """Adds ``reason`` (null unless rejected) and ``keep`` to lookup records."""
-    p = parse_records(records)
-    text, doc = F.col("text"), F.col("doc")
+def _call_rule(text, doc):
+    """(reason, keep) of a lookup record."""
     event_type = string_field(doc, "event_type")
     reason = _base_reason(text, doc).when(event_type.isNull(), F.lit("no_event_type"))
-    return p.withColumn("reason", reason).withColumn(
-        "keep", F.col("reason").isNull() & F.coalesce(event_type.startswith("check_stock"), F.lit(False))
-    )
+    keep = reason.isNull() & F.coalesce(event_type.startswith("check_stock"), F.lit(False))
+    return reason, keep
 
 
-def classify_trade_records(records: DataFrame) -> DataFrame:
-    """Adds ``reason`` (null unless rejected) and ``keep`` to trade records."""
-    p = parse_records(records)
-    text, doc = F.col("text"), F.col("doc")
+def _trade_rule(text, doc):
+    """(reason, keep) of a trade record."""
     price_type = field_type(doc, "price")
     bad_price = price_type.isNotNull() & (price_type != "VOID") & ~is_number_type(price_type)
     reason = _base_reason(text, doc).when(bad_price, F.lit("bad_price"))
-    price = double_field(doc, "price")
-    return p.withColumn("reason", reason).withColumn(
-        "keep", F.col("reason").isNull() & F.coalesce(price != 0, F.lit(False))
-    )
+    keep = reason.isNull() & F.coalesce(double_field(doc, "price") != 0, F.lit(False))
+    return reason, keep
+
+
+def _rule(kind: str):
+    return _call_rule if kind == CALL_KIND else _trade_rule
+
+
+def classify_records(records: DataFrame, kind: str) -> DataFrame:
+    """Adds ``text``, ``doc``, ``reason`` (null unless rejected) and ``keep``
+    to every record, for inspection."""
+    p = parse_records(records)
+    reason, keep = _rule(kind)(F.col("text"), F.col("doc"))
+    return p.withColumn("reason", reason).withColumn("keep", keep)
+
+
+def classify_call_records(records: DataFrame) -> DataFrame:
+    """Adds ``reason`` (null unless rejected) and ``keep`` to lookup records."""
+    return classify_records(records, CALL_KIND)
+
+
+def classify_trade_records(records: DataFrame) -> DataFrame:
+    """Adds ``reason`` (null unless rejected) and ``keep`` to trade records."""
+    return classify_records(records, TRADE_KIND)
+
+
+def select_records(records: DataFrame, kind: str, which: str, columns) -> DataFrame:
+    """The ``kept`` or ``rejected`` records of a topic as ``columns``, which
+    may use ``text``, ``doc``, ``reason`` and the record's own columns.
+
+    Each record yields its row or nothing through a generator
+    (``inline(when(condition, array(row)))``).  A plain filter on the rule
+    would be pushed below the parse and parse the value again for every
+    reference to the document; a generator keeps it to one parse per record.
+    """
+    p = parse_records(records)
+    reason, keep = _rule(kind)(F.col("text"), F.col("doc"))
+    condition = keep if which == "kept" else reason.isNotNull()
+    cols = [c(reason) if callable(c) else c for c in columns]
+    return p.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
 
 
 def _typed(doc, name: str, dtype):
@@ -95,27 +126,23 @@ def event_columns(kind: str, doc="doc") -> list:
     return [_typed(d, n, t) for n, t in cols]
 
 
-def call_events(records: DataFrame, keep_position: bool = False) -> DataFrame:
+def call_events(records: DataFrame, keep_position: bool = False, keep_value: bool = False) -> DataFrame:
     """Kept lookup records as stored lookup events (stored column order).
 
-    ``keep_position`` also keeps ``partition``, ``offset`` and ``broker_ts``."""
-    c = classify_call_records(records).where("keep")
-    pos = ["partition", "offset", "broker_ts"] if keep_position else []
-    return c.select(*pos, *event_columns(CALL_KIND))
+    ``keep_position`` also keeps ``partition``, ``offset`` and ``broker_ts``;
+    ``keep_value`` the raw ``value``."""
+    extra = (["partition", "offset", "broker_ts"] if keep_position else []) + (["value"] if keep_value else [])
+    return select_records(records, CALL_KIND, "kept", [F.col(c) for c in extra] + event_columns(CALL_KIND))
 
 
-def trade_events(records: DataFrame, keep_position: bool = False) -> DataFrame:
+def trade_events(records: DataFrame, keep_position: bool = False, keep_value: bool = False) -> DataFrame:
     """Kept trade records as stored trade events (stored column order)."""
-    c = classify_trade_records(records).where("keep")
-    pos = ["partition", "offset", "broker_ts"] if keep_position else []
-    return c.select(*pos, *event_columns(TRADE_KIND))
+    extra = (["partition", "offset", "broker_ts"] if keep_position else []) + (["value"] if keep_value else [])
+    return select_records(records, TRADE_KIND, "kept", [F.col(c) for c in extra] + event_columns(TRADE_KIND))
 
 
 def rejected_records(records: DataFrame, kind: str) -> DataFrame:
     """Quarantine rows: ``partition, offset, value, reason``."""
-    classify = classify_call_records if kind == CALL_KIND else classify_trade_records
-    return (
-        classify(records)
-        .where(F.col("reason").isNotNull())
-        .select("partition", "offset", F.col("text").alias("value"), "reason")
-    )
+    return select_records(records, kind, "rejected", [
+        F.col("partition"), F.col("offset"), F.col("text").alias("value"), lambda reason: reason.alias("reason"),
+    ])

@@ -145,8 +145,7 @@ def earliest_copies(events: DataFrame) -> DataFrame:
 
 
 def _kept_trades_with_value(records: DataFrame) -> DataFrame:
-    c = ingest.classify_trade_records(records).where("keep")
-    return c.select("partition", "offset", "broker_ts", "value", *ingest.event_columns(ingest.TRADE_KIND)).select(
+    return ingest.trade_events(records, keep_position=True, keep_value=True).select(
         "partition", "offset", "broker_ts", "value", *DEDUP_COLUMNS
     )
 
