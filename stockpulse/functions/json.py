@@ -1,10 +1,14 @@
 """Typed access to fields of a JSON document held as a VARIANT.
 
-A record is parsed once with ``try_parse_json``; every field is then read
-with a type check, so that a string ``"12.5"`` or ``true`` is not silently
-cast to a number and a number is not read as text.
+A record is parsed once with ``try_parse_json``.  The top-level keys a job
+reads are then pulled out in one step as a struct of VARIANT fields
+(``fields``), and each field is read with a type check, so that a string
+``"12.5"`` or ``true`` is not silently cast to a number and a number is not
+read as text.  Keys match exactly and case-sensitively.
 """
 
+from __future__ import annotations
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,33 +20,51 @@ def _path(key: str) -> str:
     return f"$['{escaped}']"
 
 
+def variant_fields(doc: Column, keys: list[str]) -> Column:
+    """Struct of the given top-level keys as VARIANT values; null when the
+    document is not a JSON object."""
+    ddl = ", ".join(f"`{k.replace('`', '``')}`: variant" for k in keys)
+    return F.try_variant_get(doc, "$", f"struct<{ddl}>")
+
+
+def value_type(value: Column) -> Column:
+    """Variant type name of a value (``STRING``, ``BIGINT``, ``DECIMAL(5,2)``,
+    ``DOUBLE``, ``BOOLEAN``, ``VOID`` for JSON null); null when absent."""
+    return F.schema_of_variant(value)
+
+
 def field_type(doc: Column, key: str) -> Column:
-    """Variant type name of a top-level key (``STRING``, ``BIGINT``,
-    ``DECIMAL(5,2)``, ``DOUBLE``, ``BOOLEAN``, ``VOID`` for JSON null ...);
-    null when the key is absent."""
-    return F.schema_of_variant(F.try_variant_get(doc, _path(key), "variant"))
+    """Variant type name of a top-level key of a document."""
+    return value_type(F.try_variant_get(doc, _path(key), "variant"))
 
 
 def is_number_type(type_name: Column) -> Column:
-    return (
-        type_name.isin(*_INTEGRAL, "FLOAT", "DOUBLE")
-        | type_name.startswith("DECIMAL")
-    )
+    return type_name.isin(*_INTEGRAL, "FLOAT", "DOUBLE") | type_name.startswith("DECIMAL")
 
 
-def string_field(doc: Column, key: str) -> Column:
-    """The key's value when it is a JSON string, else null."""
-    return F.when(field_type(doc, key) == "STRING", F.try_variant_get(doc, _path(key), "string"))
+def as_string(value: Column) -> Column:
+    """The value when it is a JSON string, else null."""
+    return F.when(value_type(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def double_field(doc: Column, key: str) -> Column:
-    """The key's value as double when it is a JSON number, else null."""
-    return F.when(is_number_type(field_type(doc, key)), F.try_variant_get(doc, _path(key), "double"))
+def as_double(value: Column) -> Column:
+    """The value as double when it is a JSON number, else null."""
+    return F.when(is_number_type(value_type(value)), F.try_variant_get(value, "$", "double"))
 
 
-def int_field(doc: Column, key: str) -> Column:
-    """The key's value when it is a JSON integer within 32 bits, else null."""
-    return F.when(field_type(doc, key).isin(*_INTEGRAL), F.try_variant_get(doc, _path(key), "int"))
+def as_int(value: Column) -> Column:
+    """The value when it is a JSON integer within 32 bits, else null."""
+    return F.when(value_type(value).isin(*_INTEGRAL), F.try_variant_get(value, "$", "int"))
+
+
+def string_field(doc: Column, key: str) -> Column:
+    """A top-level key's value when it is a JSON string, else null."""
+    return as_string(F.try_variant_get(doc, _path(key), "variant"))
+
+
+def double_field(doc: Column, key: str) -> Column:
+    """A top-level key's value as double when it is a JSON number, else null."""
+    return as_double(F.try_variant_get(doc, _path(key), "variant"))
 
 
 def is_object(doc: Column) -> Column:

@@ -23,11 +23,11 @@ HTTP header names); a missing or mistyped field is null and the row stays.  A
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockpulse.functions.json import double_field, field_type, int_field, is_number_type, is_object, string_field
-from stockpulse.schemas import CALL_COLUMNS, HEADER_KEYS, TRADE_COLUMNS
+from stockpulse.functions.json import as_double, as_int, as_string, is_number_type, value_type, variant_fields
+from stockpulse.schemas import CALL_COLUMNS, HEADER_KEYS, TRADE_COLUMNS, TRADE_COLUMN_NAMES, CALL_COLUMN_NAMES
 from pyspark.sql import types as T
 
 CALL_KIND = "call"
@@ -38,10 +38,21 @@ def _blank(text):
     return F.coalesce(text.rlike(r"^\s*$"), F.lit(False))
 
 
+# Top-level keys any ingest rule or stored column reads.
+EVENT_KEYS = list(dict.fromkeys(HEADER_KEYS.get(c, c) for c in CALL_COLUMN_NAMES + TRADE_COLUMN_NAMES))
+
+
 def parse_records(records: DataFrame) -> DataFrame:
-    """Adds ``text`` (UTF-8 decoded value) and ``doc`` (parsed VARIANT, null
-    when the text is not valid JSON)."""
-    return records.withColumn("text", F.col("value").cast("string")).withColumn("doc", F.try_parse_json("text"))
+    """Adds ``text`` (UTF-8 decoded value), ``doc`` (parsed VARIANT, null
+    when the text is not valid JSON) and ``fields`` (the event keys as a
+    struct of VARIANT values, null unless the document is an object)."""
+    text = F.col("value").cast("string")
+    return (records.withColumn("text", text).withColumn("doc", F.try_parse_json("text"))
+            .withColumn("fields", variant_fields(F.col("doc"), EVENT_KEYS)))
+
+
+def _key(name: str) -> Column:
+    return F.col("fields").getField(HEADER_KEYS.get(name, name))
 
 
 def _base_reason(text, doc):
@@ -49,13 +60,13 @@ def _base_reason(text, doc):
         F.when(text.isNull(), F.lit("null"))
         .when(_blank(text), F.lit("empty"))
         .when(doc.isNull(), F.lit("malformed"))
-        .when(~is_object(doc), F.lit("not_object"))
+        .when(F.col("fields").isNull(), F.lit("not_object"))
     )
 
 
 def _call_rule(text, doc):
     """(reason, keep) of a lookup record."""
-    event_type = string_field(doc, "event_type")
+    event_type = as_string(_key("event_type"))
     reason = _base_reason(text, doc).when(event_type.isNull(), F.lit("no_event_type"))
     keep = reason.isNull() & F.coalesce(event_type.startswith("check_stock"), F.lit(False))
     return reason, keep
@@ -63,10 +74,10 @@ def _call_rule(text, doc):
 
 def _trade_rule(text, doc):
     """(reason, keep) of a trade record."""
-    price_type = field_type(doc, "price")
+    price_type = value_type(_key("price"))
     bad_price = price_type.isNotNull() & (price_type != "VOID") & ~is_number_type(price_type)
     reason = _base_reason(text, doc).when(bad_price, F.lit("bad_price"))
-    keep = reason.isNull() & F.coalesce(double_field(doc, "price") != 0, F.lit(False))
+    keep = reason.isNull() & F.coalesce(as_double(_key("price")) != 0, F.lit(False))
     return reason, keep
 
 
@@ -108,22 +119,21 @@ def select_records(records: DataFrame, kind: str, which: str, columns) -> DataFr
     return p.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
 
 
-def _typed(doc, name: str, dtype):
-    key = HEADER_KEYS.get(name, name)
+def _typed(name: str, dtype):
+    value = _key(name)
     if isinstance(dtype, T.StringType):
-        return string_field(doc, key).alias(name)
+        return as_string(value).alias(name)
     if isinstance(dtype, T.IntegerType):
-        return int_field(doc, key).alias(name)
+        return as_int(value).alias(name)
     if isinstance(dtype, T.DoubleType):
-        return double_field(doc, key).alias(name)
+        return as_double(value).alias(name)
     raise TypeError(dtype)
 
 
-def event_columns(kind: str, doc="doc") -> list:
-    """Typed stored columns read from a parsed event document."""
-    d = F.col(doc) if isinstance(doc, str) else doc
+def event_columns(kind: str) -> list:
+    """Typed stored columns read from the parsed record's ``fields``."""
     cols = CALL_COLUMNS if kind == CALL_KIND else TRADE_COLUMNS
-    return [_typed(d, n, t) for n, t in cols]
+    return [_typed(n, t) for n, t in cols]
 
 
 def call_events(records: DataFrame, keep_position: bool = False, keep_value: bool = False) -> DataFrame:

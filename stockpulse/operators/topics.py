@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpulse.functions.json import double_field, is_object, string_field
+from stockpulse.functions.json import as_double, as_string, variant_fields
 from stockpulse.functions.time import epoch_ms_of
 from stockpulse.schemas import CALL_TOPIC, TRADE_TOPIC
 
@@ -35,12 +35,12 @@ def partition_summary(records: DataFrame, topic: str) -> DataFrame:
 def late_records(records: DataFrame, topic: str, threshold_ms: float = 3_600_000.0) -> DataFrame:
     """Records whose event time lags the broker time by more than
     ``threshold_ms``; only JSON objects with a numeric event time count."""
+    key = EVENT_TIME_KEYS[topic]
     doc = F.try_parse_json(F.col("value").cast("string"))
-    r = records.select("partition", "offset", "broker_ts", doc.alias("doc"))
-    event_ms = double_field(F.col("doc"), EVENT_TIME_KEYS[topic])
-    out = r.where(is_object(F.col("doc"))).select(
+    r = records.select("partition", "offset", "broker_ts", variant_fields(doc, ["stock_name", key]).alias("fields"))
+    out = r.where(F.col("fields").isNotNull()).select(
         F.lit(topic).alias("topic"), "partition", "offset",
-        string_field(F.col("doc"), "stock_name").alias("stock_name"),
-        event_ms.alias("event_ms"), "broker_ts",
+        as_string(F.col("fields")["stock_name"]).alias("stock_name"),
+        as_double(F.col("fields")[key]).alias("event_ms"), "broker_ts",
     ).withColumn("lag_ms", epoch_ms_of("broker_ts") - F.col("event_ms"))
     return out.where(F.col("lag_ms") > F.lit(float(threshold_ms)))

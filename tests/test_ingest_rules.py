@@ -29,6 +29,9 @@ CASES = [
     ('{"price": 2', "malformed", "malformed"),
     ('[{"price":1}]', "not_object", "not_object"),
     ('"text"', "not_object", "not_object"),
+    ("12", "not_object", "not_object"),
+    ("null", "not_object", "not_object"),
+    ('{"Event_Type":"check_stock_A","PRICE":3}', "no_event_type", "drop"),
     ("", "empty", "empty"),
     ("   ", "empty", "empty"),
     (None, "null", "null"),
@@ -86,3 +89,11 @@ def test_call_timestamp_as_string_is_null(spark):
     recs = spark.createDataFrame([(0, 0, T0, value.encode())], RECORD_SCHEMA)
     row = ingest.call_events(recs).collect()[0]
     assert row["stock_name"] == "A" and row["query_timestamp"] is None
+
+
+def test_keys_match_case_sensitively(spark):
+    # Made-up event whose header keys use a client's lower-case spelling.
+    value = '{"event_type":"check_stock_A","stock_name":"A","host":"h","Accept":"*/*"}'
+    recs = spark.createDataFrame([(0, 0, T0, value.encode())], RECORD_SCHEMA)
+    row = ingest.call_events(recs).collect()[0]
+    assert row["host"] is None and row["accept"] == "*/*"
