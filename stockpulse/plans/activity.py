@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.operators import activity, prices
+from stockpulse.operators import activity, forecast, prices
 from stockpulse.sources import tables
 
 
@@ -66,6 +66,11 @@ def position_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trade_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = 7, window_days: int = 28) -> DataFrame:
+    """Forecast of each stock's daily traded quantity for the coming days."""
+    return forecast.trade_volume_forecast(tables.trade_log(spark, data_dir), horizon=horizon, window_days=window_days)
+
+
 _SIDES_SQL = """
 sided AS (
   SELECT t.*, s.side FROM trade_log t

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.operators import prices, quality
+from stockpulse.operators import anomalies, prices, quality
 from stockpulse.schemas import CALL_COLUMN_NAMES, TRADE_COLUMN_NAMES
 from stockpulse.plans.prices import HISTORY_CTE
 from stockpulse.sources import tables
@@ -41,6 +41,11 @@ def trade_price_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.trade_price_reconciliation(tables.trade_log(spark, data_dir), history)
 
 
+def trade_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
+    """Each trade scored by how unusual its price, size and hour are for its stock."""
+    return anomalies.trade_anomaly_scores(tables.trade_log(spark, data_dir), threshold=threshold)
+
+
 TRADE_AMOUNT_MISMATCHES_SQL = """
 SELECT *, price * quantity AS expected_amount FROM trade_log
 WHERE quantity IS NOT NULL
