@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.operators import clusters, correlation, prices
+from stockpulse.operators import clusters, correlation, direction, prices
 from stockpulse.sources import tables
 
 
@@ -78,6 +78,12 @@ def stock_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7
     return clusters.stock_clusters(summary, k=k, seed=seed)
 
 
+def next_day_direction_model(spark: SparkSession, data_dir: str, lags: int = 5) -> DataFrame:
+    """Probability that each stock's next close is up, with its advice and the
+    model's held-out accuracy."""
+    return direction.next_day_direction(_history(spark, data_dir), lags=lags)
+
+
 def quote_payload_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stock health of the saved quote response."""
     return prices.quote_payload_health(tables.quote_payloads(spark, data_dir))
