@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.operators import clusters, correlation, direction, prices
+from stockpulse.operators import clusters, correlation, direction, portfolio, prices
 from stockpulse.sources import tables
 
 
@@ -84,6 +84,11 @@ def next_day_direction_model(spark: SparkSession, data_dir: str, lags: int = 5)
     return direction.next_day_direction(_history(spark, data_dir), lags=lags)
 
 
+def min_variance_portfolio(spark: SparkSession, data_dir: str, delta: float = 0.1) -> DataFrame:
+    """Weights over stocks that minimise the variance of daily portfolio returns."""
+    return portfolio.min_variance_weights(prices.daily_returns(_history(spark, data_dir)), delta=delta)
+
+
 def quote_payload_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stock health of the saved quote response."""
     return prices.quote_payload_health(tables.quote_payloads(spark, data_dir))
