@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.operators import activity, forecast, prices
+from stockpulse.plans.prices import HISTORY_CTE
 from stockpulse.sources import tables
 
 
@@ -170,3 +171,17 @@ WHERE (event_type LIKE '%buy%' OR event_type LIKE '%sell%')
   AND stock_name IS NOT NULL AND transaction_timestamp IS NOT NULL
 GROUP BY stock_name, day
 """
+
+POSITION_VALUATION_SQL = f"""
+WITH {HISTORY_CTE},
+net AS (
+  SELECT stock_name,
+         CAST(COALESCE(SUM(quantity) FILTER (WHERE event_type LIKE '%buy%'), 0)
+              - COALESCE(SUM(quantity) FILTER (WHERE event_type LIKE '%sell%'), 0) AS BIGINT) AS net_quantity
+  FROM trade_log
+  WHERE stock_name IS NOT NULL AND (event_type LIKE '%buy%' OR event_type LIKE '%sell%')
+  GROUP BY stock_name),
+lc AS (SELECT stock_name, arg_min(close, pos) AS latest_close FROM history WHERE close IS NOT NULL GROUP BY 1)
+SELECT net.stock_name, net_quantity, latest_close, net_quantity * latest_close AS market_value
+FROM net LEFT JOIN lc ON net.stock_name = lc.stock_name
+"""

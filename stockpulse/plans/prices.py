@@ -218,3 +218,15 @@ SELECT a.stock_name AS stock_a, b.stock_name AS stock_b, COUNT(*) AS n_days,
 FROM r a JOIN r b ON a.date = b.date AND a.stock_name < b.stock_name
 GROUP BY 1, 2 HAVING COUNT(*) >= 20
 """
+
+EWMA_PRICES_SQL = f"""
+WITH RECURSIVE {HISTORY_CTE},
+u AS (SELECT stock_name, pos, date, adjclose,
+             ROW_NUMBER() OVER (PARTITION BY stock_name ORDER BY pos DESC) AS t
+      FROM history WHERE adjclose IS NOT NULL),
+e AS (SELECT stock_name, pos, date, t, adjclose AS ewma FROM u WHERE t = 1
+      UNION ALL
+      SELECT u.stock_name, u.pos, u.date, u.t, 0.1 * u.adjclose + 0.9 * e.ewma
+      FROM e JOIN u ON u.stock_name = e.stock_name AND u.t = e.t + 1)
+SELECT stock_name, pos, date, ewma FROM e
+"""
