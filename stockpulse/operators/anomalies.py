@@ -25,15 +25,6 @@ MISSING_SCORE = 10.0
 ACCURACY = 10_000
 
 
-def _robust(df: DataFrame, value: str, key: str = "stock_name") -> DataFrame:
-    med = df.where(F.col(value).isNotNull()).groupBy(key).agg(
-        F.percentile_approx(value, 0.5, ACCURACY).alias(f"{value}_median")
-    )
-    dev = df.join(med, key).withColumn("_dev", F.abs(F.col(value) - F.col(f"{value}_median")))
-    mad = dev.where(F.col("_dev").isNotNull()).groupBy(key).agg(F.percentile_approx("_dev", 0.5, ACCURACY).alias(f"{value}_mad"))
-    return med.join(mad, key)
-
-
 def _score(value: str) -> F.Column:
     spread = F.lit(MAD_SCALE) * F.col(f"{value}_mad")
     dev = F.abs(F.col(value) - F.col(f"{value}_median"))
@@ -43,25 +34,35 @@ def _score(value: str) -> F.Column:
 
 
 def trade_anomaly_scores(trades: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Every trade with a named stock, scored; duplicates are scored alike."""
+    """Every trade with a named stock, scored; duplicates are scored alike.
+
+    Three passes over the trades: per-stock medians and the hour-of-day
+    histogram (24 conditional counts) in one aggregate, the absolute
+    deviations from the medians in a second, and the scoring join."""
     t = trades.where(F.col("stock_name").isNotNull()).withColumn(
         "log_size", F.when(F.col("quantity") > 0, F.log1p(F.col("quantity").cast("double")))
     ).withColumn(
         "hour", F.when(F.col("transaction_timestamp").isNotNull(),
-                       F.pmod(F.floor(F.col("transaction_timestamp") / F.lit(3_600_000)), F.lit(24)))
+                       F.pmod(F.floor(F.col("transaction_timestamp") / F.lit(3_600_000)), F.lit(24)).cast("int"))
+    )
+    centre = t.groupBy("stock_name").agg(
+        F.percentile_approx("price", 0.5, ACCURACY).alias("price_median"),
+        F.percentile_approx("log_size", 0.5, ACCURACY).alias("log_size_median"),
+        F.array(*[F.count_if(F.col("hour") == h) for h in range(24)]).alias("_hours"),
+    )
+    spread = t.join(centre.select("stock_name", "price_median", "log_size_median"), "stock_name").groupBy(
+        "stock_name"
+    ).agg(
+        F.percentile_approx(F.abs(F.col("price") - F.col("price_median")), 0.5, ACCURACY).alias("price_mad"),
+        F.percentile_approx(F.abs(F.col("log_size") - F.col("log_size_median")), 0.5, ACCURACY).alias("log_size_mad"),
     )
-    price_stats = _robust(t.select("stock_name", "price"), "price")
-    size_stats = _robust(t.select("stock_name", "log_size"), "log_size")
-    hours = t.where(F.col("hour").isNotNull()).groupBy("stock_name", "hour").agg(F.count(F.lit(1)).alias("_in_hour"))
-    totals = hours.groupBy("stock_name").agg(F.sum("_in_hour").alias("_timed"))
+    stats = centre.join(spread, "stock_name").withColumn("_timed", F.aggregate("_hours", F.lit(0).cast("long"), lambda a, x: a + x))
+    in_hour = F.when(F.col("hour").isNotNull(), F.element_at("_hours", F.col("hour") + 1))
     scored = (
-        t.join(price_stats, "stock_name", "left")
-        .join(size_stats, "stock_name", "left")
-        .join(hours, ["stock_name", "hour"], "left")
-        .join(totals, "stock_name", "left")
+        t.join(stats, "stock_name", "left")
         .withColumn("price_score", _score("price"))
         .withColumn("size_score", F.coalesce(_score("log_size"), F.lit(MISSING_SCORE)))
-        .withColumn("timing_score", -F.log10(F.col("_in_hour") / F.col("_timed")))
+        .withColumn("timing_score", -F.log10(in_hour / F.col("_timed")))
     )
     score = F.greatest("price_score", "size_score", "timing_score")
     return scored.select(
