@@ -69,3 +69,16 @@ def double_field(doc: Column, key: str) -> Column:
 
 def is_object(doc: Column) -> Column:
     return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+
+
+def is_stock_call_event(text: Column) -> Column:
+    """True for a JSON object whose ``event_type`` is a string starting with
+    ``check_stock``; false otherwise (never null)."""
+    event_type = string_field(F.try_parse_json(text), "event_type")
+    return F.coalesce(event_type.startswith("check_stock"), F.lit(False))
+
+
+def is_stock_transaction_event(text: Column) -> Column:
+    """True for a JSON object whose ``price`` is a non-zero number; false
+    otherwise (never null)."""
+    return F.coalesce(double_field(F.try_parse_json(text), "price") != 0, F.lit(False))

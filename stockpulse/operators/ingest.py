@@ -156,3 +156,29 @@ def rejected_records(records: DataFrame, kind: str) -> DataFrame:
     return select_records(records, kind, "rejected", [
         F.col("partition"), F.col("offset"), F.col("text").alias("value"), lambda reason: reason.alias("reason"),
     ])
+
+
+def filter_call_events(records: DataFrame) -> DataFrame:
+    """The raw lookup records the lookup ingest keeps (columns unchanged)."""
+    return select_records(records, CALL_KIND, "kept", [F.col(c) for c in records.columns])
+
+
+def filter_trade_events(records: DataFrame) -> DataFrame:
+    """The raw trade records the trade ingest keeps (columns unchanged)."""
+    return select_records(records, TRADE_KIND, "kept", [F.col(c) for c in records.columns])
+
+
+def parse_call_events(records: DataFrame) -> DataFrame:
+    """Kept lookup records read with the fixed lookup schema."""
+    return call_events(records)
+
+
+def parse_trade_events(records: DataFrame) -> DataFrame:
+    """Kept trade records read with the fixed trade schema."""
+    return trade_events(records)
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Renames header-style event columns (``Accept``, ``Content-Length``,
+    ``User-Agent`` ...) to the stored snake_case names."""
+    return df.withColumnsRenamed({key: col for col, key in HEADER_KEYS.items() if key in df.columns})

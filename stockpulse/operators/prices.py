@@ -50,6 +50,17 @@ def usable_history(history: DataFrame) -> DataFrame:
     return history.where(F.col("adjclose").isNotNull())
 
 
+clean_price_history = usable_history
+
+
+def price_endpoints(history: DataFrame) -> DataFrame:
+    """Newest and oldest usable adjusted close per stock (``recent``,
+    ``oldest``): the ends of the list after null entries are dropped."""
+    return usable_history(history).groupBy("stock_name").agg(
+        F.min_by("adjclose", "pos").alias("recent"), F.max_by("adjclose", "pos").alias("oldest")
+    )
+
+
 def latest_quotes(history: DataFrame) -> DataFrame:
     """The newest entry (pos 0) of each stock, taken as it is even when its
     prices are null: that entry prices trades (open for buys, close for sells)."""
@@ -110,12 +121,6 @@ def summary_metrics(history: DataFrame, stock: str | None = None, metric: str |
     return rows
 
 
-def _by_time(order_desc_pos: bool = True):
-    """Per-stock window in time order (oldest first is descending pos)."""
-    w = Window.partitionBy("stock_name")
-    return w.orderBy(F.col("pos").desc()) if order_desc_pos else w.orderBy(F.col("pos").asc())
-
-
 def daily_returns(history: DataFrame) -> DataFrame:
     """Return of each usable entry over the next older usable entry."""
     u = usable_history(history)

@@ -42,14 +42,28 @@ def side_trades(trades: DataFrame, side: str, match: str = "substring") -> DataF
     raise ValueError("match must be 'substring' or 'prefix'")
 
 
+def purchases(trades: DataFrame) -> DataFrame:
+    """Trades whose ``event_type`` contains ``buy``."""
+    return side_trades(trades, "buy")
+
+
+def sales(trades: DataFrame) -> DataFrame:
+    """Trades whose ``event_type`` contains ``sell``."""
+    return side_trades(trades, "sell")
+
+
+def call_frequency(calls: DataFrame) -> DataFrame:
+    """Lookups per stock name, counting non-null names (the null group is 0)."""
+    return calls.groupBy("stock_name").agg(F.count("stock_name").alias("call_frequency"))
+
+
 def most_checked_stocks(calls: DataFrame, k: int = 1) -> DataFrame:
     """Stocks looked up most often: ``stock_name, call_frequency``.
 
     ``call_frequency`` counts non-null names, so the null group counts 0.
     """
     return (
-        calls.groupBy("stock_name")
-        .agg(F.count("stock_name").alias("call_frequency"))
+        call_frequency(calls)
         .orderBy(F.col("call_frequency").desc_nulls_last(), F.col("stock_name").asc_nulls_last())
         .limit(k)
     )
