@@ -193,3 +193,23 @@ def net_position(trades: DataFrame) -> DataFrame:
             - F.coalesce(F.sum(F.when(F.col("_sell"), F.col("quantity"))), F.lit(0))
         ).cast("long").alias("net_quantity")
     )
+
+
+def weekly_trade_trend(trades: DataFrame) -> DataFrame:
+    """Shares bought and sold per stock and week (weeks start on Monday, UTC)
+    and their change from the stock's previous week with trades.
+
+    Columns: ``stock_name, week, bought, sold, bought_change, sold_change``;
+    the changes are null for a stock's first week.  The window runs over the
+    weekly aggregate (one row per stock and week)."""
+    t = _side_flags(trades).where(
+        (F.col("_buy") | F.col("_sell")) & F.col("stock_name").isNotNull() & F.col("transaction_timestamp").isNotNull()
+    )
+    weekly = t.groupBy("stock_name", F.date_trunc("week", utc_day("transaction_timestamp")).cast("date").alias("week")).agg(
+        F.coalesce(F.sum(F.when(F.col("_buy"), F.col("quantity"))), F.lit(0)).cast("long").alias("bought"),
+        F.coalesce(F.sum(F.when(F.col("_sell"), F.col("quantity"))), F.lit(0)).cast("long").alias("sold"),
+    )
+    w = Window.partitionBy("stock_name").orderBy("week")
+    return weekly.withColumn("bought_change", F.col("bought") - F.lag("bought").over(w)).withColumn(
+        "sold_change", F.col("sold") - F.lag("sold").over(w)
+    )

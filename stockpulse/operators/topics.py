@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions.json import as_double, as_string, variant_fields
 from stockpulse.functions.time import epoch_ms_of
+from stockpulse.operators.ingest import select_records
 from stockpulse.schemas import CALL_TOPIC, TRADE_TOPIC
 
 EVENT_TIME_KEYS = {CALL_TOPIC: "query_timestamp", TRADE_TOPIC: "transaction_timestamp"}
@@ -44,3 +45,15 @@ def late_records(records: DataFrame, topic: str, threshold_ms: float = 3_600_000
         as_double(F.col("fields")[key]).alias("event_ms"), "broker_ts",
     ).withColumn("lag_ms", epoch_ms_of("broker_ts") - F.col("event_ms"))
     return out.where(F.col("lag_ms") > F.lit(float(threshold_ms)))
+
+
+def quarantine_reason_trend(records: DataFrame, topic: str, kind: str) -> DataFrame:
+    """Rejected records of a topic per UTC day of broker time and reason, to
+    watch producer breakage over time: ``topic, day, reason, records``."""
+    rejected = select_records(records, kind, "rejected", [
+        F.col("broker_ts"), lambda reason: reason.alias("reason"),
+    ])
+    day = F.date_from_unix_date(F.floor(F.unix_micros("broker_ts") / F.lit(86_400_000_000)).cast("int"))
+    return rejected.groupBy(day.alias("day"), "reason").agg(F.count(F.lit(1)).alias("records")).select(
+        F.lit(topic).alias("topic"), "day", "reason", "records"
+    )

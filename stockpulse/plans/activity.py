@@ -72,6 +72,11 @@ def trade_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = 7,
     return forecast.trade_volume_forecast(tables.trade_log(spark, data_dir), horizon=horizon, window_days=window_days)
 
 
+def weekly_trade_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week change of shares bought and sold per stock."""
+    return activity.weekly_trade_trend(tables.trade_log(spark, data_dir))
+
+
 _SIDES_SQL = """
 sided AS (
   SELECT t.*, s.side FROM trade_log t
@@ -185,3 +190,19 @@ lc AS (SELECT stock_name, arg_min(close, pos) AS latest_close FROM history WHERE
 SELECT net.stock_name, net_quantity, latest_close, net_quantity * latest_close AS market_value
 FROM net LEFT JOIN lc ON net.stock_name = lc.stock_name
 """
+
+WEEKLY_TRADE_TREND_SQL = """
+WITH w AS (
+  SELECT stock_name,
+         CAST(date_trunc('week', DATE '1970-01-01' + CAST(floor(transaction_timestamp / 86400000) AS INTEGER)) AS DATE) AS week,
+         CAST(COALESCE(SUM(quantity) FILTER (WHERE event_type LIKE '%buy%'), 0) AS BIGINT) AS bought,
+         CAST(COALESCE(SUM(quantity) FILTER (WHERE event_type LIKE '%sell%'), 0) AS BIGINT) AS sold
+  FROM trade_log
+  WHERE (event_type LIKE '%buy%' OR event_type LIKE '%sell%')
+    AND stock_name IS NOT NULL AND transaction_timestamp IS NOT NULL
+  GROUP BY ALL)
+SELECT stock_name, week, bought, sold,
+       bought - lag(bought) OVER (PARTITION BY stock_name ORDER BY week) AS bought_change,
+       sold - lag(sold) OVER (PARTITION BY stock_name ORDER BY week) AS sold_change
+FROM w
+"""
