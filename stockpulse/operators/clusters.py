@@ -53,9 +53,8 @@ def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     points = points.cache()
     distinct = points.select("x", "y").distinct().count()
     k = min(k, distinct)
-    if k == 0:
-        return points.withColumn("cluster", F.lit(0).cast("int"))
-    if k == 1:
+    if k <= 1:
+        points.unpersist()
         return points.withColumn("cluster", F.lit(0).cast("int"))
     model = KMeans(k=k, seed=seed, maxIter=10, tol=0.0).fit(
         VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
@@ -77,6 +76,7 @@ def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 7) -> DataFram
         centres = new
         if moved <= TOLERANCE and len(rows) == len(centres):
             break
+    points.unpersist()
     return _assign(points, centres).select("stock_name", "x", "y", "cluster")
 
 

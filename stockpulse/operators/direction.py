@@ -57,6 +57,7 @@ def next_day_direction(history: DataFrame, lags: int = 5, train_fraction: float
     ).first()
     accuracy = ev["accuracy"]
     baseline = None if ev["up_share"] is None else max(ev["up_share"], 1 - ev["up_share"])
+    feats.unpersist()
     newest = feats.withColumn("_first", F.row_number().over(Window.partitionBy("stock_name").orderBy("pos"))).where(
         "_first = 1"
     )

@@ -75,13 +75,15 @@ def min_variance_weights(returns: DataFrame, delta: float = 0.1, min_days: int =
         .mapInPandas(_partial_gram_fn(n_dates, delta), GRAM_SCHEMA)
         .groupBy("i", "j").agg(F.sum("value").alias("value"))
     )
+    # The dates x dates system and its right-hand side come back through Arrow.
     k = np.eye(n_dates) / (1.0 - delta)
-    for row in gram.collect():
-        k[row["i"], row["j"]] += row["value"]
+    g = gram.toArrow()
+    np.add.at(k, (g["i"].to_numpy(), g["j"].to_numpy()), g["value"].to_numpy())
     b = np.zeros(n_dates)
-    for row in xi.groupBy("i").agg(F.sum(F.col("x") / (F.lit(delta) * F.col("d"))).alias("b")).collect():
-        b[row["i"]] = row["b"]
+    rhs = xi.groupBy("i").agg(F.sum(F.col("x") / (F.lit(delta) * F.col("d"))).alias("b")).toArrow()
+    b[rhs["i"].to_numpy()] = rhs["b"].to_numpy()
     z = np.linalg.solve(k, b)
+    xi.unpersist()
 
     z_df = xi.sparkSession.createDataFrame([(int(i), float(v)) for i, v in enumerate(z)], "i int, z double")
     y = xi.join(z_df, "i").groupBy("stock_name").agg(
