@@ -4,12 +4,14 @@ Results that must be final "whatever the arrival order or batch boundaries"
 (records may arrive up to two days late) are kept as small per-micro-batch
 outputs that merge associatively:
 
-* counts and hourly volumes use Spark's streaming aggregation state in update
-  mode; each micro-batch appends the rows it changed to a changelog table,
-  and the current value of a key is its row from the latest batch;
-* deduplication, sessions and price moves append per-batch partial results
-  (earliest copy per value, sessions of the batch, landed trades) that a
-  final merge combines exactly.
+* lookup counts use Spark's streaming aggregation state in update mode (one
+  counter per stock); each micro-batch appends the rows it changed to a
+  changelog table, and the current value of a key is its latest row;
+* hourly volumes, deduplication, sessions and price moves append per-batch
+  partial results (volumes of the batch, earliest copy per value, sessions of
+  the batch, landed trades) that a final merge combines exactly, however late
+  or out of order records arrive.  Closed hourly windows are also appended
+  once by a watermarked stateful query.
 
 Each micro-batch writes its own ``epoch=<id>`` partition with dynamic
 partition overwrite, so a batch replayed after a failure replaces its own
@@ -92,37 +94,41 @@ def _sided_trades(records: DataFrame) -> DataFrame:
     return t.withColumn("window_start", utc_hour_start("transaction_timestamp")).withColumn("side", F.explode(sides))
 
 
-def trade_volume_stream(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Trades and quantity per UTC hour, stock and side by event time.  The
-    watermark bounds the state: an hour's state is dropped once no record
-    within ``lateness`` can still reach it."""
-    return (
-        _sided_trades(records)
-        .withWatermark("window_start", lateness)
-        .groupBy("window_start", "stock_name", "side")
-        .agg(F.count(F.lit(1)).alias("trades"), F.sum("quantity").cast("long").alias("quantity"))
+def hourly_volume(trades: DataFrame) -> DataFrame:
+    """Trades and quantity per UTC hour, stock and side of sided trades."""
+    return trades.groupBy("window_start", "stock_name", "side").agg(
+        F.count(F.lit(1)).alias("trades"), F.sum("quantity").cast("long").alias("quantity")
     )
 
 
-def start_trade_volume_windows(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                               lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
-    """Changelog of hourly volumes: every update of a window, per batch."""
-    return _start_epochs(trade_volume_stream(records, lateness), path, checkpoint, trigger, output_mode="update")
+def trade_volume_stream(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Hourly volume as a stateful aggregation by event time.  The watermark
+    bounds the state: an hour's state is dropped once no record within
+    ``lateness`` can still reach it."""
+    return hourly_volume(_sided_trades(records).withWatermark("window_start", lateness))
+
+
+def start_trade_volume_windows(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Appends each batch's hourly volumes; the current value of a window is
+    the sum over batches, exact however late or out of order records arrive,
+    and no state is kept beyond the checkpointed offsets."""
+    return _start_epochs(_sided_trades(records), path, checkpoint, trigger, transform=hourly_volume)
 
 
 def start_closed_trade_volume_windows(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                                       lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Appends each hourly window once, when the watermark has passed it and
-    it can no longer change (Parquet file sink, exactly once)."""
+    it can no longer change under the allowed lateness (Parquet file sink,
+    exactly once)."""
     return (trade_volume_stream(records, lateness).writeStream.format("parquet").outputMode("append")
             .option("path", path).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or LIVE_TRIGGER)).start())
 
 
 def read_trade_volume_windows(spark: SparkSession, path: str) -> DataFrame:
-    """Current volume of every window from the changelog."""
-    return _latest_per_key(
-        _read_epochs(spark, path, VOLUME_SCHEMA), ["window_start", "stock_name", "side"], ["trades", "quantity"]
+    """Current volume of every window: the per-batch volumes summed."""
+    return _read_epochs(spark, path, VOLUME_SCHEMA).groupBy("window_start", "stock_name", "side").agg(
+        F.sum("trades").alias("trades"), F.sum("quantity").alias("quantity")
     )
 
 

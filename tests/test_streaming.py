@@ -8,6 +8,8 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from stockpulse.operators import ingest
 from stockpulse.schemas import RECORD_SCHEMA
@@ -16,6 +18,7 @@ from stockpulse.sources.topics import read_topic, read_topic_stream
 from stockpulse.streaming import ONCE_TRIGGER
 from stockpulse.streaming import aggregates as agg
 from stockpulse.streaming.ingest import start_call_ingest, start_trade_ingest
+from tests.conftest import rows_of
 
 T0 = dt.datetime(2025, 6, 23, 12, 0, 0)
 
@@ -115,3 +118,49 @@ def test_price_jumps_cross_chunk_boundaries(spark):
     df = spark.createDataFrame(rows, agg.MOVE_SCHEMA)
     got = sorted((r.partition, r.offset, r.prev_price) for r in agg.price_jumps(df).collect())
     assert got == [(0, 1, 10.0), (0, 2, 13.0)]
+
+
+def _split_topic(spark, data_dir, table, folder, parts=3):
+    """Writes a topic table as several files; the test feeds them newest part
+    first, one file per micro-batch, so late and early records cross batches."""
+    recs = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    ordered = recs.withColumn("_part", F.ntile(parts).over(Window.orderBy("broker_ts", "partition", "offset")))
+    os.makedirs(folder, exist_ok=True)
+    for i, p in enumerate(range(parts, 0, -1)):
+        tmp = f"{folder}/_tmp_{p}"
+        ordered.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(tmp)
+        part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+        os.makedirs(f"{folder}/in", exist_ok=True)
+        shutil.copy(f"{tmp}/{part}", f"{folder}/in/{i:02d}.parquet")
+    return f"{folder}/in"
+
+
+def _rows(df):
+    return rows_of(df.collect())
+
+
+def test_final_results_do_not_depend_on_batches(spark, data_root, work):
+    from stockpulse.plans import streams
+
+    data_dir = f"{data_root}/sf0.01"
+    trades_in = _split_topic(spark, data_dir, "trade_records", f"{work}/t")
+    calls_in = _split_topic(spark, data_dir, "call_records", f"{work}/c")
+    out = f"{work}/out"
+
+    def run(start, source, name):
+        records = read_topic_stream(spark, source, max_files_per_trigger=1)
+        q = start(records, f"{out}/{name}", f"{out}/cp-{name}", ONCE_TRIGGER)
+        q.awaitTermination()
+        assert len(q.recentProgress) >= 3
+        return f"{out}/{name}"
+
+    counts = agg.read_call_counts(spark, run(agg.start_call_counts, calls_in, "counts"))
+    assert _rows(counts) == _rows(streams.stream_call_counts(spark, data_dir))
+    volume = agg.read_trade_volume_windows(spark, run(agg.start_trade_volume_windows, trades_in, "volume"))
+    assert _rows(volume) == _rows(streams.stream_trade_volume_windows(spark, data_dir))
+    dedup = agg.read_dedup_trades(spark, run(agg.start_dedup_trades, trades_in, "dedup"))
+    assert _rows(dedup) == _rows(streams.stream_dedup_trades(spark, data_dir))
+    bursts = agg.read_trade_bursts(spark, run(agg.start_trade_bursts, trades_in, "bursts"))
+    assert _rows(bursts) == _rows(streams.stream_trade_bursts(spark, data_dir))
+    jumps = agg.read_price_jump_alerts(spark, run(agg.start_price_moves, trades_in, "moves"))
+    assert _rows(jumps) == _rows(streams.stream_price_jump_alerts(spark, data_dir))
