@@ -130,25 +130,31 @@ def _typed(name: str, dtype):
     raise TypeError(dtype)
 
 
-def event_columns(kind: str) -> list:
-    """Typed stored columns read from the parsed record's ``fields``."""
+def event_columns(kind: str, names: list[str] | None = None) -> list:
+    """Typed stored columns read from the parsed record's ``fields`` (all of
+    them in stored order, or only ``names``)."""
     cols = CALL_COLUMNS if kind == CALL_KIND else TRADE_COLUMNS
-    return [_typed(n, t) for n, t in cols]
+    return [_typed(n, t) for n, t in cols if names is None or n in names]
 
 
-def call_events(records: DataFrame, keep_position: bool = False, keep_value: bool = False) -> DataFrame:
+def call_events(records: DataFrame, keep_position: bool = False, keep_value: bool = False,
+                columns: list[str] | None = None) -> DataFrame:
     """Kept lookup records as stored lookup events (stored column order).
 
     ``keep_position`` also keeps ``partition``, ``offset`` and ``broker_ts``;
-    ``keep_value`` the raw ``value``."""
+    ``keep_value`` the raw ``value``; ``columns`` reads only those stored
+    columns (the generator is opaque to column pruning, so a job that needs
+    few fields should name them)."""
     extra = (["partition", "offset", "broker_ts"] if keep_position else []) + (["value"] if keep_value else [])
-    return select_records(records, CALL_KIND, "kept", [F.col(c) for c in extra] + event_columns(CALL_KIND))
+    return select_records(records, CALL_KIND, "kept", [F.col(c) for c in extra] + event_columns(CALL_KIND, columns))
 
 
-def trade_events(records: DataFrame, keep_position: bool = False, keep_value: bool = False) -> DataFrame:
-    """Kept trade records as stored trade events (stored column order)."""
+def trade_events(records: DataFrame, keep_position: bool = False, keep_value: bool = False,
+                 columns: list[str] | None = None) -> DataFrame:
+    """Kept trade records as stored trade events (stored column order); the
+    options are those of :func:`call_events`."""
     extra = (["partition", "offset", "broker_ts"] if keep_position else []) + (["value"] if keep_value else [])
-    return select_records(records, TRADE_KIND, "kept", [F.col(c) for c in extra] + event_columns(TRADE_KIND))
+    return select_records(records, TRADE_KIND, "kept", [F.col(c) for c in extra] + event_columns(TRADE_KIND, columns))
 
 
 def rejected_records(records: DataFrame, kind: str) -> DataFrame:

@@ -58,7 +58,8 @@ def raw_trades_most_purchased(spark: SparkSession, data_dir: str, k: int = 5) ->
     """From raw trade-topic records: apply the trade ingest rules, then rank
     the stocks bought most.  Redelivered copies count again."""
     records = read_topic(spark, tables.table_path(data_dir, tables.TRADE_RECORDS))
-    return reports.most_purchased_stocks(ingest.trade_events(records), k=k)
+    trades = ingest.trade_events(records, columns=["stock_name", "quantity", "price", "event_type"])
+    return reports.most_purchased_stocks(trades, k=k)
 
 
 MOST_CHECKED_STOCK_SQL = """

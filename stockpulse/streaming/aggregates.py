@@ -70,7 +70,7 @@ CALL_COUNTS_SCHEMA = "stock_name string, lookups bigint"
 
 def call_counts_stream(records: DataFrame) -> DataFrame:
     """Running count of kept lookups per non-null stock name (stateful)."""
-    calls = ingest.call_events(records).where(F.col("stock_name").isNotNull())
+    calls = ingest.call_events(records, columns=["stock_name"]).where(F.col("stock_name").isNotNull())
     return calls.groupBy("stock_name").agg(F.count(F.lit(1)).alias("lookups"))
 
 
@@ -89,7 +89,9 @@ VOLUME_SCHEMA = "window_start timestamp, stock_name string, side string, trades
 
 
 def _sided_trades(records: DataFrame) -> DataFrame:
-    t = ingest.trade_events(records).where(F.col("transaction_timestamp").isNotNull())
+    t = ingest.trade_events(
+        records, columns=["stock_name", "quantity", "event_type", "transaction_timestamp"]
+    ).where(F.col("transaction_timestamp").isNotNull())
     sides = F.filter(F.array(F.when(is_buy(), F.lit("buy")), F.when(is_sell(), F.lit("sell"))), lambda s: s.isNotNull())
     return t.withColumn("window_start", utc_hour_start("transaction_timestamp")).withColumn("side", F.explode(sides))
 
@@ -151,7 +153,7 @@ def earliest_copies(events: DataFrame) -> DataFrame:
 
 
 def _kept_trades_with_value(records: DataFrame) -> DataFrame:
-    return ingest.trade_events(records, keep_position=True, keep_value=True).select(
+    return ingest.trade_events(records, keep_position=True, keep_value=True, columns=DEDUP_COLUMNS).select(
         "partition", "offset", "broker_ts", "value", *DEDUP_COLUMNS
     )
 
@@ -208,8 +210,8 @@ def trade_sessions(trades: DataFrame, gap_ms: float = SESSION_GAP_MS, chunk_ms:
 def start_trade_bursts(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                        gap_ms: float = SESSION_GAP_MS) -> StreamingQuery:
     """Appends the sessions of each batch's trades."""
-    return _start_epochs(ingest.trade_events(records), path, checkpoint, trigger,
-                         transform=lambda b: trade_sessions(b, gap_ms))
+    trades = ingest.trade_events(records, columns=["stock_name", "transaction_timestamp"])
+    return _start_epochs(trades, path, checkpoint, trigger, transform=lambda b: trade_sessions(b, gap_ms))
 
 
 def read_trade_bursts(spark: SparkSession, path: str, gap_ms: float = SESSION_GAP_MS) -> DataFrame:
@@ -223,7 +225,9 @@ MOVE_SCHEMA = "stock_name string, partition int, offset bigint, transaction_time
 
 
 def _moves(records: DataFrame) -> DataFrame:
-    return ingest.trade_events(records, keep_position=True).where(
+    return ingest.trade_events(
+        records, keep_position=True, columns=["stock_name", "transaction_timestamp", "price"]
+    ).where(
         F.col("stock_name").isNotNull() & F.col("transaction_timestamp").isNotNull()
     ).select("stock_name", "partition", "offset", "transaction_timestamp", "price")
 
@@ -272,7 +276,7 @@ def read_price_jump_alerts(spark: SparkSession, path: str, threshold: float = JU
 def lookup_answers_stream(records: DataFrame, summary: DataFrame) -> DataFrame:
     """Each kept lookup joined to its stock's price summary (stream-static
     join on the exact name; lookups of stocks without a summary give no row)."""
-    calls = ingest.call_events(records, keep_position=True).select(
+    calls = ingest.call_events(records, keep_position=True, columns=["stock_name", "query_timestamp"]).select(
         "partition", "offset", "stock_name", "query_timestamp"
     )
     return calls.join(summary, "stock_name").select(
