@@ -35,16 +35,22 @@ def partition_summary(records: DataFrame, topic: str) -> DataFrame:
 
 def late_records(records: DataFrame, topic: str, threshold_ms: float = 3_600_000.0) -> DataFrame:
     """Records whose event time lags the broker time by more than
-    ``threshold_ms``; only JSON objects with a numeric event time count."""
+    ``threshold_ms``; only JSON objects with a numeric event time count.
+
+    The value is parsed once; rows are selected through a generator so the
+    condition is not pushed below the parse (see ``ingest.select_records``)."""
     key = EVENT_TIME_KEYS[topic]
     doc = F.try_parse_json(F.col("value").cast("string"))
     r = records.select("partition", "offset", "broker_ts", variant_fields(doc, ["stock_name", key]).alias("fields"))
-    out = r.where(F.col("fields").isNotNull()).select(
-        F.lit(topic).alias("topic"), "partition", "offset",
+    event_ms = as_double(F.col("fields")[key])
+    lag = epoch_ms_of("broker_ts") - event_ms
+    row = F.struct(
+        F.lit(topic).alias("topic"), F.col("partition"), F.col("offset"),
         as_string(F.col("fields")["stock_name"]).alias("stock_name"),
-        as_double(F.col("fields")[key]).alias("event_ms"), "broker_ts",
-    ).withColumn("lag_ms", epoch_ms_of("broker_ts") - F.col("event_ms"))
-    return out.where(F.col("lag_ms") > F.lit(float(threshold_ms)))
+        event_ms.alias("event_ms"), F.col("broker_ts"), lag.alias("lag_ms"),
+    )
+    late = F.col("fields").isNotNull() & (lag > F.lit(float(threshold_ms)))
+    return r.select(F.inline(F.when(late, F.array(row))))
 
 
 def quarantine_reason_trend(records: DataFrame, topic: str, kind: str) -> DataFrame:
