@@ -32,10 +32,14 @@ def parsed_bodies(payloads: DataFrame) -> DataFrame:
 
 
 def parse_price_history(payloads: DataFrame) -> DataFrame:
-    """One row per entry of each stock's ``prices`` list, keeping list order."""
+    """One row per entry of each stock's ``prices`` list, keeping list order.
+
+    ``posexplode_outer`` with the empty rows dropped afterwards: the plain
+    generator makes the optimizer push an inferred ``size(prices) > 0`` filter
+    below the parse, which would parse every body twice."""
     return parsed_bodies(payloads).select(
-        "stock_name", F.posexplode("prices").alias("pos", "entry")
-    ).select(
+        "stock_name", F.posexplode_outer("prices").alias("pos", "entry")
+    ).where(F.col("pos").isNotNull()).select(
         "stock_name",
         F.col("pos").cast("int").alias("pos"),
         F.col("entry.date").alias("date"),
