@@ -164,3 +164,25 @@ def test_final_results_do_not_depend_on_batches(spark, data_root, work):
     assert _rows(bursts) == _rows(streams.stream_trade_bursts(spark, data_dir))
     jumps = agg.read_price_jump_alerts(spark, run(agg.start_price_moves, trades_in, "moves"))
     assert _rows(jumps) == _rows(streams.stream_price_jump_alerts(spark, data_dir))
+
+
+def test_closed_windows_are_final_and_emitted_once(spark, work):
+    base = 1750680000000.0
+    hour = 3_600_000.0
+    day = 24 * hour
+    # Made-up trades: two early hours, then records four days later that
+    # move the watermark (3 days of allowed lateness) past the early hours.
+    early = [(0, i, T0, trade_value("A", "buy", 10.0, 2, base + i * 60_000.0)) for i in range(3)]
+    early.append((1, 0, T0, trade_value("A", "sell", 11.0, 5, base + hour)))
+    late = [(0, 10, T0, trade_value("A", "buy", 10.0, 1, base + 4 * day))]
+    write_records(spark, work, early, "b1")
+    src, out = f"{work}/topic", f"{work}/closed"
+    def run():
+        records = read_topic_stream(spark, src)
+        agg.start_closed_trade_volume_windows(records, out, f"{work}/cp", ONCE_TRIGGER).awaitTermination()
+    run()
+    write_records(spark, work, late, "b2")
+    run()
+    run()
+    closed = sorted((str(r.window_start), r.side, r.trades, r.quantity) for r in spark.read.parquet(out).collect())
+    assert closed == [("2025-06-23 12:00:00", "buy", 3, 6), ("2025-06-23 13:00:00", "sell", 1, 5)]
