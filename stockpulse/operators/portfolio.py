@@ -57,18 +57,25 @@ def min_variance_weights(returns: DataFrame, delta: float = 0.1, min_days: int =
     over stocks with at least ``min_days`` daily returns and non-constant
     returns.  ``returns`` has ``stock_name, date, daily_return``."""
     r = returns.where(F.col("daily_return").isNotNull())
-    per_stock = r.groupBy("stock_name").agg(F.avg("daily_return").alias("_mean"), F.count(F.lit(1)).alias("n_days"))
-    x = r.join(per_stock.where(F.col("n_days") >= min_days), "stock_name").select(
-        "stock_name", "date", (F.col("daily_return") - F.col("_mean")).alias("x"), "n_days"
+    # Per-stock count, mean and sum of squares as window aggregates: the
+    # returns are already partitioned by stock, so no further shuffle.
+    per_stock = Window.partitionBy("stock_name")
+    centred = r.withColumn("n_days", F.count(F.lit(1)).over(per_stock)).withColumn(
+        "x", F.col("daily_return") - F.avg("daily_return").over(per_stock)
     )
-    d = x.groupBy("stock_name").agg(F.sum(F.col("x") * F.col("x")).alias("d")).where(F.col("d") > 0)
-    x = x.join(d, "stock_name")
-    # Dates of the history, numbered 0..n-1 (one row per date).
-    dates = x.select("date").distinct().withColumn("i", (F.row_number().over(Window.orderBy("date")) - 1).cast("int"))
-    n_dates = dates.count()
+    x = centred.withColumn("d", F.sum(F.col("x") * F.col("x")).over(per_stock)).where(
+        (F.col("n_days") >= min_days) & (F.col("d") > 0)
+    ).select("stock_name", "date", "x", "d", "n_days").cache()
+    # Dates of the history, numbered 0..n-1: one value per trading day, so the
+    # list is bounded by the history length whatever the number of stocks.
+    date_values = sorted(r[0] for r in x.select("date").distinct().collect())
+    n_dates = len(date_values)
     if n_dates == 0:
+        x.unpersist()
         return x.select("stock_name", F.lit(0.0).alias("weight"), "n_days").limit(0)
-    xi = x.join(dates, "date").select("stock_name", "i", "x", "d", "n_days").repartition("stock_name").cache()
+    dates = returns.sparkSession.createDataFrame(list(zip(date_values, range(n_dates))), "date bigint, i int")
+    # All rows of a stock must sit in one partition for its outer product.
+    xi = x.join(dates, "date").select("stock_name", "i", "x", "d", "n_days").repartition("stock_name")
 
     gram = (
         xi.select("stock_name", "i", "x", "d")
@@ -83,7 +90,7 @@ def min_variance_weights(returns: DataFrame, delta: float = 0.1, min_days: int =
     rhs = xi.groupBy("i").agg(F.sum(F.col("x") / (F.lit(delta) * F.col("d"))).alias("b")).toArrow()
     b[rhs["i"].to_numpy()] = rhs["b"].to_numpy()
     z = np.linalg.solve(k, b)
-    xi.unpersist()
+    x.unpersist()
 
     z_df = xi.sparkSession.createDataFrame([(int(i), float(v)) for i, v in enumerate(z)], "i int, z double")
     y = xi.join(z_df, "i").groupBy("stock_name").agg(
