@@ -87,3 +87,23 @@ def test_summary_bounds(spark, closes):
         assert r.min_price <= r.mean_price * (1 + 1e-12) and r.mean_price <= r.max_price * (1 + 1e-12)
         assert r.min_price == min(usable) and r.max_price == max(usable)
         assert r.price_stddev >= 0
+
+
+def test_events_publish_from_a_stream(spark, data_root):
+    from stockpulse.schemas import REQUEST_SCHEMA
+    from stockpulse.streaming import ONCE_TRIGGER
+
+    data_dir = f"{data_root}/sf0.01"
+    work = tempfile.mkdtemp(prefix="stockpulse-stream-publish-")
+    tables.web_requests(spark, data_dir).write.parquet(f"{work}/requests")
+    history = prices.parse_price_history(tables.quote_payloads(spark, data_dir))
+
+    stream = spark.readStream.schema(REQUEST_SCHEMA).parquet(f"{work}/requests")
+    events = requests.build_events(requests.route_requests(stream), history)
+    q = sinks.publish_event_stream(requests.serialize_events(events), f"{work}/topics", f"{work}/cp", ONCE_TRIGGER)
+    q.awaitTermination()
+
+    batch = requests.build_events(requests.route_requests(tables.web_requests(spark, data_dir)), history)
+    for topic in (TRADE_TOPIC, CALL_TOPIC, "default_call"):
+        published = sinks.read_published(spark, f"{work}/topics", topic).count()
+        assert published == batch.where(F.col("topic") == topic).count() > 0
