@@ -213,3 +213,53 @@ def weekly_trade_trend(trades: DataFrame) -> DataFrame:
     return weekly.withColumn("bought_change", F.col("bought") - F.lag("bought").over(w)).withColumn(
         "sold_change", F.col("sold") - F.lag("sold").over(w)
     )
+
+
+def lookup_to_trade_latency(calls: DataFrame, trades: DataFrame, within_ms: float = 3_600_000.0,
+                            chunk_ms: float = 3_600_000.0) -> DataFrame:
+    """How soon lookups turn into trades, per stock.
+
+    For each lookup (non-null stock and time) the next trade is the earliest
+    purchase or sale of the same stock by the same client software
+    (``user_agent``, null being its own value) at or after the lookup time.
+    Per stock: ``lookups``, ``followed_within`` (next trade within
+    ``within_ms``), ``share_within`` and ``avg_latency_ms`` over those.
+
+    Lookups and trades are merged into one time-ordered stream per (stock,
+    client) and cut into ``chunk_ms`` chunks, so a hot stock is spread over
+    many tasks and no lookup is ever paired with every trade: the next trade
+    inside a chunk comes from a forward window, and for lookups with none the
+    first trade of the next chunk that has one comes from a small per-chunk
+    summary.
+    """
+    keys = ["stock_name", "user_agent"]
+    looks = calls.where(F.col("stock_name").isNotNull() & F.col("query_timestamp").isNotNull()).select(
+        *keys, F.col("query_timestamp").alias("ts"), F.lit(0).alias("kind")
+    )
+    done = _side_flags(trades).where(
+        (F.col("_buy") | F.col("_sell")) & F.col("stock_name").isNotNull() & F.col("transaction_timestamp").isNotNull()
+    ).select(*keys, F.col("transaction_timestamp").alias("ts"), F.lit(1).alias("kind"))
+    ev = looks.unionByName(done).withColumn("_chunk", F.floor(F.col("ts") / F.lit(chunk_ms)))
+    trade_ts = F.when(F.col("kind") == 1, F.col("ts"))
+    # At equal times the trade sorts after the lookup, so it counts as next.
+    ahead = Window.partitionBy(*keys, "_chunk").orderBy("ts", "kind").rowsBetween(
+        Window.currentRow, Window.unboundedFollowing
+    )
+    in_chunk = ev.withColumn("_next", F.min(trade_ts).over(ahead)).where(F.col("kind") == 0)
+    chunks = ev.groupBy(*keys, "_chunk").agg(F.min(trade_ts).alias("_first_trade"))
+    later = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
+    carry = chunks.withColumn("_carry", F.min("_first_trade").over(later)).select(
+        *[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_chunk").alias("_c_chunk"), "_carry"
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys] + [F.col("_chunk") == F.col("_c_chunk")]
+    latency = in_chunk.join(carry, cond, "left").withColumn(
+        "latency_ms", F.coalesce("_next", "_carry") - F.col("ts")
+    )
+    within = F.col("latency_ms") <= F.lit(within_ms)
+    return latency.groupBy("stock_name").agg(
+        F.count(F.lit(1)).alias("lookups"),
+        F.count_if(within).alias("followed_within"),
+        F.avg(F.when(within, F.col("latency_ms"))).alias("avg_latency_ms"),
+    ).withColumn("share_within", F.col("followed_within") / F.col("lookups")).select(
+        "stock_name", "lookups", "followed_within", "share_within", "avg_latency_ms"
+    )

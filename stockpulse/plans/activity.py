@@ -67,6 +67,13 @@ def position_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lookup_to_trade_latency(spark: SparkSession, data_dir: str, within_ms: float = 3_600_000.0) -> DataFrame:
+    """How soon lookups of a stock are followed by a trade from the same client."""
+    return activity.lookup_to_trade_latency(
+        tables.call_log(spark, data_dir), tables.trade_log(spark, data_dir), within_ms=within_ms
+    )
+
+
 def trade_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = 7, window_days: int = 28) -> DataFrame:
     """Forecast of each stock's daily traded quantity for the coming days."""
     return forecast.trade_volume_forecast(tables.trade_log(spark, data_dir), horizon=horizon, window_days=window_days)
@@ -206,3 +213,18 @@ SELECT stock_name, week, bought, sold,
        sold - lag(sold) OVER (PARTITION BY stock_name ORDER BY week) AS sold_change
 FROM w
 """
+
+LOOKUP_TO_TRADE_LATENCY_SQL = """
+WITH l AS (SELECT stock_name, COALESCE(user_agent, chr(0)) AS ua, query_timestamp AS ts FROM call_log
+           WHERE stock_name IS NOT NULL AND query_timestamp IS NOT NULL),
+t AS (SELECT stock_name, COALESCE(user_agent, chr(0)) AS ua, transaction_timestamp AS ts FROM trade_log
+      WHERE (event_type LIKE '%buy%' OR event_type LIKE '%sell%')
+        AND stock_name IS NOT NULL AND transaction_timestamp IS NOT NULL),
+m AS (SELECT l.stock_name, t.ts - l.ts AS latency_ms
+      FROM l ASOF LEFT JOIN t ON l.stock_name = t.stock_name AND l.ua = t.ua AND t.ts >= l.ts)
+SELECT stock_name, COUNT(*) AS lookups,
+       COUNT(*) FILTER (WHERE latency_ms <= 3600000) AS followed_within,
+       COUNT(*) FILTER (WHERE latency_ms <= 3600000) / COUNT(*) AS share_within,
+       AVG(latency_ms) FILTER (WHERE latency_ms <= 3600000) AS avg_latency_ms
+FROM m GROUP BY stock_name
+"""

@@ -78,3 +78,22 @@ def test_trade_size_buckets(trades):
     assert got[("buy", "<=0")] == 1
     assert got[("buy", "1-10")] == 3  # AAPL 10, AAPL 5, bestbuy 2 (sell_bestbuy contains buy)
     assert got[("sell", "<=0")] == 1
+
+
+def test_lookup_latency_carries_across_chunks(spark):
+    calls = spark.createDataFrame(
+        [("A", "ua", 0.0), ("A", "ua", 50.0), ("A", None, 5.0), ("A", "ua", 500.0), ("B", "ua", 1.0)],
+        "stock_name string, user_agent string, query_timestamp double",
+    )
+    trades = spark.createDataFrame(
+        [("A", "ua", "buy_A", 50.0), ("A", None, "sell_A", 40.0), ("A", "other", "buy_A", 2.0),
+         ("A", "ua", None, 3.0)],
+        "stock_name string, user_agent string, event_type string, transaction_timestamp double",
+    )
+    # Chunks of 10 ms: the lookup at 0 finds its trade at 50 five chunks on
+    # (latency 50, beyond the 45 ms limit); the null-client lookup at 5 finds 40;
+    # the trade at 50 also follows the lookup at 50 (equal time counts).
+    got = {r.stock_name: r for r in activity.lookup_to_trade_latency(calls, trades, within_ms=45.0, chunk_ms=10.0).collect()}
+    assert (got["A"].lookups, got["A"].followed_within) == (4, 2)
+    assert got["A"].avg_latency_ms == (35.0 + 0.0) / 2
+    assert (got["B"].lookups, got["B"].followed_within, got["B"].avg_latency_ms) == (1, 0, None)
