@@ -42,3 +42,29 @@ def test_trade_pricing_joins_one_row_per_stock(spark, data_root):
     plan = plan_of(request_jobs.build_topic_events(spark, f"{data_root}/sf0.01"))
     assert "Python" not in plan
     assert "Join" in plan
+
+
+def test_topic_records_are_parsed_once(spark, data_root):
+    records = spark.read.parquet(tables.table_path(f"{data_root}/sf0.01", tables.TRADE_RECORDS))
+    for df in (ingest.trade_events(records), ingest.rejected_records(records, ingest.TRADE_KIND)):
+        assert plan_of(df).count("parseJson") == 1
+
+
+def test_quote_bodies_are_parsed_once(spark, data_root):
+    from stockpulse.operators import prices
+
+    payloads = tables.quote_payloads(spark, f"{data_root}/sf0.01")
+    assert plan_of(prices.parse_price_history(payloads)).count("from_json") == 1
+
+
+def test_request_dedupe_is_a_hash_aggregate(spark, data_root):
+    plan = plan_of(request_jobs.route_requests(spark, f"{data_root}/sf0.01"))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_correlation_tiles_are_spread_over_tasks(spark, data_root):
+    from stockpulse.plans import prices as price_jobs
+
+    plan = plan_of(price_jobs.return_correlations(spark, f"{data_root}/sf0.01"))
+    head = plan.split("FlatMapGroupsInPandas", 1)[1]
+    assert "Exchange hashpartitioning(tile_lo" in head
