@@ -7,7 +7,7 @@ small partial states before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions.time import utc_day
@@ -45,14 +45,13 @@ def heavy_hitters(trades: DataFrame, share: float = 0.01) -> DataFrame:
     """Stocks carrying at least ``share`` of all named trades.
 
     One scan with map-side partial counts; state is one counter per distinct
-    name in each task.  The total is summed from the per-stock counts, so the
-    table is read once.  Counts are exact, which meets any error bound.
+    name in each task.  The total is a scalar subquery summing the per-stock
+    counts (no window moving every stock to one task, no cross join).
+    Counts are exact, which meets any error bound.
     """
     counts = trades.where(F.col("stock_name").isNotNull()).groupBy("stock_name").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = F.sum("est_rows").over(Window.partitionBy())
-    return counts.withColumn("_total", total).where(F.col("est_rows") >= F.lit(share) * F.col("_total")).select(
-        "stock_name", "est_rows"
-    )
+    total = counts.agg(F.sum("est_rows")).scalar()
+    return counts.where(F.col("est_rows") >= F.lit(share) * total).select("stock_name", "est_rows")
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
