@@ -97,5 +97,5 @@ def min_variance_weights(returns: DataFrame, delta: float = 0.1, min_days: int =
         ((F.lit(1.0) - F.sum(F.col("x") * F.col("z"))) / (F.lit(delta) * F.first("d"))).alias("y"),
         F.first("n_days").alias("n_days"),
     )
-    total = F.sum("y").over(Window.partitionBy())
+    total = y.agg(F.sum("y")).scalar()
     return y.select("stock_name", (F.col("y") / total).alias("weight"), F.col("n_days").cast("long").alias("n_days"))
