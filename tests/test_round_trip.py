@@ -107,3 +107,20 @@ def test_events_publish_from_a_stream(spark, data_root):
     for topic in (TRADE_TOPIC, CALL_TOPIC, "default_call"):
         published = sinks.read_published(spark, f"{work}/topics", topic).count()
         assert published == batch.where(F.col("topic") == topic).count() > 0
+
+
+def test_streaming_request_copies_are_dropped(spark):
+    from stockpulse.schemas import REQUEST_SCHEMA
+    from stockpulse.streaming import ONCE_TRIGGER
+
+    work = tempfile.mkdtemp(prefix="stockpulse-stream-dedupe-")
+    rows = [(1, 1000.0, "GET", "/A", {"Host": "h"}), (1, 1000.0, "GET", "/A", {"Host": "h"}),
+            (2, 2000.0, "POST", "/A/buy/3", None)]
+    spark.createDataFrame(rows, REQUEST_SCHEMA).write.parquet(f"{work}/in")
+    stream = spark.readStream.schema(REQUEST_SCHEMA).parquet(f"{work}/in")
+    routed = requests.route_requests(requests.distinct_request_stream(stream))
+    q = (routed.writeStream.format("parquet").option("path", f"{work}/out")
+         .option("checkpointLocation", f"{work}/cp").trigger(**ONCE_TRIGGER).start())
+    q.awaitTermination()
+    got = sorted((r.request_id, r.route) for r in spark.read.parquet(f"{work}/out").collect())
+    assert got == [(1, "check"), (2, "buy")]
