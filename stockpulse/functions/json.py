@@ -33,11 +33,6 @@ def value_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def field_type(doc: Column, key: str) -> Column:
-    """Variant type name of a top-level key of a document."""
-    return value_type(F.try_variant_get(doc, _path(key), "variant"))
-
-
 def is_number_type(type_name: Column) -> Column:
     return type_name.isin(*_INTEGRAL, "FLOAT", "DOUBLE") | type_name.startswith("DECIMAL")
 
@@ -67,10 +62,6 @@ def double_field(doc: Column, key: str) -> Column:
     return as_double(F.try_variant_get(doc, _path(key), "variant"))
 
 
-def is_object(doc: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-
-
 def is_stock_call_event(text: Column) -> Column:
     """True for a JSON object whose ``event_type`` is a string starting with
     ``check_stock``; false otherwise (never null)."""

@@ -50,3 +50,14 @@ def test_price_endpoints_and_pricing(spark):
     routed = requests.route_requests(log)
     got = {r.request_id: (r.price, r.transaction_amount) for r in requests.price_trades(routed, history).collect()}
     assert got == {1: (5.0, 15.0), 2: (6.0, 12.0)}
+
+
+def test_decode_and_parse_aliases(spark):
+    from stockpulse.sources.topics import decode_records
+
+    # Made-up lookup event.
+    value = b'{"event_type":"check_stock_A","stock_name":"A","query_timestamp":5}'
+    recs = spark.createDataFrame([(0, 0, T0, value), (0, 1, T0, None)], RECORD_SCHEMA)
+    assert [r.text for r in decode_records(recs).orderBy("offset").collect()] == [value.decode(), None]
+    assert [r.query_timestamp for r in ingest.parse_call_events(recs).collect()] == [5.0]
+    assert ingest.parse_trade_events(recs).count() == 0
