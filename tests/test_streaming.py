@@ -186,3 +186,14 @@ def test_closed_windows_are_final_and_emitted_once(spark, work):
     run()
     closed = sorted((str(r.window_start), r.side, r.trades, r.quantity) for r in spark.read.parquet(out).collect())
     assert closed == [("2025-06-23 12:00:00", "buy", 3, 6), ("2025-06-23 13:00:00", "sell", 1, 5)]
+
+
+def test_replayed_batch_replaces_its_own_output(spark, work):
+    path = f"{work}/epochs"
+    first = spark.createDataFrame([("A", 1)], "stock_name string, lookups bigint")
+    agg.write_epoch(first, path, 0)
+    agg.write_epoch(spark.createDataFrame([("A", 2), ("B", 1)], "stock_name string, lookups bigint"), path, 1)
+    # Batch 1 is replayed after a failure, with the same data.
+    agg.write_epoch(spark.createDataFrame([("A", 2), ("B", 1)], "stock_name string, lookups bigint"), path, 1)
+    assert spark.read.parquet(path).count() == 3
+    assert sorted(tuple(r) for r in agg.read_call_counts(spark, path).collect()) == [("A", 2), ("B", 1)]
