@@ -67,26 +67,22 @@ def stock_name_case_variants(trades: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Row, null and distinct-value counts of every column.
-
-    Rows and nulls come from one aggregate over the table.  Distinct values
-    are counted column by column: each count reads a single column and
-    removes duplicates map-side before its shuffle, where one aggregate with
-    many ``count(DISTINCT ...)`` would expand every row once per column."""
-    totals = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(df.columns)],
-    ).select("rows", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls")) for i, c in enumerate(df.columns)
-    ])))
-    distinct = None
-    for c in df.columns:
-        d = df.select(c).where(F.col(c).isNotNull()).distinct().agg(F.count(F.lit(1)).alias("distinct_values"))
-        d = d.select(F.lit(c).alias("column_name"), "distinct_values")
-        distinct = d if distinct is None else distinct.unionByName(d)
-    return totals.join(distinct, "column_name").select(
-        F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls", "distinct_values"
-    )
+    """Row, null and distinct-value counts of every column, in one scan.
+
+    Spark plans the distinct counts together (one ``Expand`` feeding a
+    map-side de-duplication per column and value), so the table is read and
+    shuffled once; distinct values compare exactly, with each column's own
+    type."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(df.columns):
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}"), F.count_distinct(F.col(c)).alias(f"_d{i}")]
+    per_col = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls"), F.col(f"_d{i}").alias("distinct_values"))
+        for i, c in enumerate(df.columns)
+    ])
+    return df.agg(*aggs).select(
+        F.lit(table_name).alias("table_name"), F.col("_rows").alias("rows"), F.inline(per_col)
+    ).select("table_name", "column_name", "rows", "nulls", "distinct_values")
 
 
 def event_log_profile(trades: DataFrame, calls: DataFrame) -> DataFrame:
