@@ -20,6 +20,7 @@ def lower_median(values):
 
 def test_anomaly_scores_match_brute_force(spark):
     rng = np.random.default_rng(3)
+    # Made-up trades of one stock, with a zero quantity and a price outlier.
     rows = []
     for i in range(40):
         rows.append((None, None, None, None, None, "AAA", int(rng.integers(1, 50)), float(100 + rng.normal(0, 2)),

@@ -14,6 +14,7 @@ def trade(event_type, stock, quantity, price, ts=1735800000000.0, amount=None):
 
 @pytest.fixture(scope="module")
 def trades(spark):
+    # Made-up trades with ties, zero and negative quantities and duplicates.
     rows = [
         trade("buy_AAPL", "AAPL", 10, 100),
         trade("buy_AAPL", "AAPL", 5, 110),

@@ -114,6 +114,7 @@ def test_streaming_request_copies_are_dropped(spark):
     from stockpulse.streaming import ONCE_TRIGGER
 
     work = tempfile.mkdtemp(prefix="stockpulse-stream-dedupe-")
+    # Made-up request log with one request logged twice.
     rows = [(1, 1000.0, "GET", "/A", {"Host": "h"}), (1, 1000.0, "GET", "/A", {"Host": "h"}),
             (2, 2000.0, "POST", "/A/buy/3", None)]
     spark.createDataFrame(rows, REQUEST_SCHEMA).write.parquet(f"{work}/in")
