@@ -197,3 +197,16 @@ def test_replayed_batch_replaces_its_own_output(spark, work):
     agg.write_epoch(spark.createDataFrame([("A", 2), ("B", 1)], "stock_name string, lookups bigint"), path, 1)
     assert spark.read.parquet(path).count() == 3
     assert sorted(tuple(r) for r in agg.read_call_counts(spark, path).collect()) == [("A", 2), ("B", 1)]
+
+
+def test_call_counts_survive_a_restart(spark, work):
+    write_records(spark, work, [(0, 0, T0, call_value("A", 1.0)), (0, 1, T0, call_value("B", 2.0)),
+                                (1, 0, T0, call_value("A", 3.0))], "b1")
+    src, out, cp = f"{work}/topic", f"{work}/counts", f"{work}/cp"
+    agg.start_call_counts(read_topic_stream(spark, src), out, cp, ONCE_TRIGGER).awaitTermination()
+    # The job stops; new records land; it restarts from its checkpoint twice.
+    write_records(spark, work, [(0, 2, T0, call_value("A", 4.0)), (1, 1, T0, call_value("C", 5.0))], "b2")
+    for _ in range(2):
+        agg.start_call_counts(read_topic_stream(spark, src), out, cp, ONCE_TRIGGER).awaitTermination()
+    got = sorted(tuple(r) for r in agg.read_call_counts(spark, out).collect())
+    assert got == [("A", 3), ("B", 1), ("C", 1)]
