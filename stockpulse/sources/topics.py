@@ -66,11 +66,18 @@ def read_topic(spark: SparkSession, source) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(source)
 
 
-def read_topic_stream(spark: SparkSession, source, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Unbounded read of a topic from its earliest record."""
+def read_topic_stream(spark: SparkSession, source, max_files_per_trigger: int | None = None,
+                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Unbounded read of a topic from its earliest record.
+
+    ``max_offsets_per_trigger`` (Kafka) and ``max_files_per_trigger`` (record
+    folders) cap the size of a micro-batch, so a backlog is worked off in
+    bounded batches instead of one huge first batch."""
     if isinstance(source, KafkaTopic):
-        df = spark.readStream.format("kafka").options(**source.reader_options(streaming=True)).load()
-        return _kafka_records(df)
+        opts = source.reader_options(streaming=True)
+        if max_offsets_per_trigger:
+            opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+        return _kafka_records(spark.readStream.format("kafka").options(**opts).load())
     folder, name = _split_file_path(source)
     reader = spark.readStream.schema(RECORD_SCHEMA).format("parquet")
     if name is not None:
