@@ -90,7 +90,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     found = (
         candidates.select(*carried, "size", F.inline(F.when(F.col("at") >= 0, windows).otherwise(F.array(F.struct(F.lit(-1).cast("bigint").alias("start"), F.expr("CAST(array() AS array<string>)").alias("words"))))))
         .join(share(known), F.col("words") == F.col("window"), "left")
-        .filter("item_id IS NOT NULL OR start = -1")
+        .filter("item_id IS NOT NULL OR size = 0")
         .select(*carried, F.greatest("start", F.lit(0)).alias("start"), F.greatest(F.col("start") + F.col("size"), F.lit(0)).alias("end"), "item_id")
     )
     earlier = Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)

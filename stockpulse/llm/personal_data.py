@@ -26,7 +26,7 @@ KINDS = ("email", "ip", "card", "phone")
 #: Texts that the field's weights are learned from, and the longest of them.
 TRAINING_TEXTS = 1500
 MAX_TRAINING_CHARS = 20_000
-#: A mention that no pattern accepts is labelled only when the field is this sure.
+#: A mention that no pattern accepts is labelled only when another resembles it and the field is this sure.
 MIN_PROBABILITY = 0.9
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -226,7 +226,9 @@ def find_personal_data(docs: DataFrame, field: Field, id_col: str = "doc_id", te
             sure = label_probabilities(nodes, field)
             best, at, added = sure.argmax(1), 0, []
             for d in nodes:
-                added.append([Span(start, int(best[i]) - 1, end) for i, (start, end) in enumerate(d.spans, at) if not d.labels[i - at] and best[i] and sure[i, best[i]] >= MIN_PROBABILITY])
+                alike = {i + at for pair in d.skips for i in pair}
+                new = [i for i in sorted(alike) if not d.labels[i - at] and best[i] and sure[i, best[i]] >= MIN_PROBABILITY]
+                added.append([Span(d.spans[i - at][0], int(best[i]) - 1, d.spans[i - at][1]) for i in new])
                 at += len(d.spans)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(as_rows, found), arrow), pa.array(map(as_rows, added), arrow)], names=["doc_id", "found", "added"])
 
