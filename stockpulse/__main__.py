@@ -3,6 +3,8 @@
     python -m stockpulse list
     python -m stockpulse run most_purchased_stocks --data /data/stock-service --show 5
     python -m stockpulse run daily_trade_activity --data /data/stock-service --output /out/daily
+    python -m stockpulse ingest trade --source broker:9092 --topic stock_operation \\
+        --table /data/trades --quarantine /data/rejected --checkpoint /data/progress
 
 With ``spark-submit``, pass this file and the same arguments.  ``--param
 name=value`` sets a job parameter (numbers are converted).  Without
@@ -27,6 +29,19 @@ def _value(text: str):
     return text
 
 
+def _ingest(args: argparse.Namespace) -> int:
+    from stockpulse.sources.topics import KafkaTopic
+    from stockpulse.streaming import LIVE_TRIGGER, ONCE_TRIGGER
+    from stockpulse.streaming.ingest import start_ingest
+
+    spark = SparkSession.builder.appName(f"stockpulse-ingest-{args.kind}").getOrCreate()
+    source = KafkaTopic(args.source, args.topic) if args.topic else args.source
+    limit = {"max_offsets_per_trigger" if args.topic else "max_files_per_trigger": args.batch_size}
+    trigger = ONCE_TRIGGER if args.once else LIVE_TRIGGER
+    start_ingest(spark, source, args.kind, args.table, args.quarantine, args.checkpoint, trigger, **limit).await_termination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     from stockpulse.plans.registry import jobs
 
@@ -39,7 +54,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print without --output")
     run.add_argument("--param", action="append", default=[], help="job parameter name=value")
+    live = sub.add_parser("ingest", help="land a topic's events until stopped")
+    live.add_argument("kind", choices=["call", "trade"])
+    live.add_argument("--source", required=True, help="folder of topic records, or Kafka servers with --topic")
+    live.add_argument("--topic", help="Kafka topic to read")
+    live.add_argument("--table", required=True, help="folder of the event table")
+    live.add_argument("--quarantine", required=True, help="folder for rejected records")
+    live.add_argument("--checkpoint", required=True, help="folder that keeps the progress")
+    live.add_argument("--batch-size", type=int, help="most Kafka records, or files, in one batch")
+    live.add_argument("--once", action="store_true", help="stop when everything present is landed")
     args = parser.parse_args(argv)
+    if args.command == "ingest":
+        return _ingest(args)
 
     registry = jobs()
     if args.command == "list":

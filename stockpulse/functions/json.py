@@ -20,6 +20,16 @@ def _path(key: str) -> str:
     return f"$['{escaped}']"
 
 
+def parse_document(text: Column) -> Column:
+    """The VARIANT of a text that is one JSON value; null for anything else.
+
+    The parser stops after the first value, so text that follows it would go
+    unnoticed.  Inside brackets it makes the array invalid or longer."""
+    values = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    one = F.filter(values, lambda v: F.try_variant_get(v, "$[1]", "variant").isNull())
+    return F.try_variant_get(F.get(one, 0), "$[0]", "variant")
+
+
 def variant_fields(doc: Column, keys: list[str]) -> Column:
     """Struct of the given top-level keys as VARIANT values; null when the
     document is not a JSON object."""
@@ -65,11 +75,11 @@ def double_field(doc: Column, key: str) -> Column:
 def is_stock_call_event(text: Column) -> Column:
     """True for a JSON object whose ``event_type`` is a string starting with
     ``check_stock``; false otherwise (never null)."""
-    event_type = string_field(F.try_parse_json(text), "event_type")
+    event_type = string_field(parse_document(text), "event_type")
     return F.coalesce(event_type.startswith("check_stock"), F.lit(False))
 
 
 def is_stock_transaction_event(text: Column) -> Column:
     """True for a JSON object whose ``price`` is a non-zero number; false
     otherwise (never null)."""
-    return F.coalesce(double_field(F.try_parse_json(text), "price") != 0, F.lit(False))
+    return F.coalesce(double_field(parse_document(text), "price") != 0, F.lit(False))

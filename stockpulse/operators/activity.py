@@ -242,12 +242,14 @@ def lookup_to_trade_latency(calls: DataFrame, trades: DataFrame, within_ms: floa
     ev = looks.unionByName(done).withColumn("_chunk", F.floor(F.col("ts") / F.lit(chunk_ms)))
     trade_ts = F.when(F.col("kind") == 1, F.col("ts"))
     # At equal times the trade sorts after the lookup, so it counts as next.
-    ahead = Window.partitionBy(*keys, "_chunk").orderBy("ts", "kind").rowsBetween(
-        Window.currentRow, Window.unboundedFollowing
+    # Newest first: a frame that starts at the first row is carried along, one
+    # that ends at the last row would be computed anew for every row.
+    ahead = Window.partitionBy(*keys, "_chunk").orderBy(F.desc("ts"), F.desc("kind")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
     in_chunk = ev.withColumn("_next", F.min(trade_ts).over(ahead)).where(F.col("kind") == 0)
     chunks = ev.groupBy(*keys, "_chunk").agg(F.min(trade_ts).alias("_first_trade"))
-    later = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*keys).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
     carry = chunks.withColumn("_carry", F.min("_first_trade").over(later)).select(
         *[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_chunk").alias("_c_chunk"), "_carry"
     )

@@ -41,20 +41,23 @@ def daily_distinct_stocks(trades: DataFrame, calls: DataFrame, rsd: float = 0.01
     return names.groupBy("day").agg(F.approx_count_distinct("stock_name", rsd).alias("approx_stocks"))
 
 
-def heavy_hitters(trades: DataFrame, share: float = 0.01) -> DataFrame:
-    """Stocks carrying at least ``share`` of all named trades.
+def heavy_hitters(trades: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Stocks carrying about ``share`` of all named trades or more.
 
-    One scan with map-side partial counts; state is one counter per distinct
-    name in each task.  The total is a scalar subquery summing the per-stock
-    counts (no window moving every stock to one task, no cross join).
-    Counts are exact, which meets any error bound.
+    A frequent-items sketch counts in one pass with at most ``tracked``
+    counters per task, however many names there are.  Its counts are off by
+    less than ``4 / tracked`` of all rows, so the limit is set 5% lower.
     """
-    counts = trades.where(F.col("stock_name").isNotNull()).groupBy("stock_name").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = counts.agg(F.sum("est_rows")).scalar()
-    return counts.where(F.col("est_rows") >= F.lit(share) * total).select("stock_name", "est_rows")
+    named = trades.where(F.col("stock_name").isNotNull())
+    top = F.expr(f"approx_top_k(stock_name, {int(2 / share)}, {tracked})")
+    return named.agg(top.alias("top"), F.count(F.lit(1)).alias("n")).select("n", F.inline("top")).where(
+        F.col("count") >= 0.95 * share * F.col("n")
+    ).select(F.col("item").alias("stock_name"), F.col("count").alias("est_rows"))
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row, each copy separately, is kept with
-    probability ``fraction``; the same seed and input give the same sample."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Random sample of a table read from Parquet: each row, each copy
+    separately, is kept with probability ``fraction``.  The choice depends on
+    the seed and the row's place in its file, not on how the read is split."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40)))).select(*df.columns)

@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ITERATIONS = 200
+MAX_ITERATIONS = 1000
 TOLERANCE = 1e-12
 
 
@@ -76,6 +76,9 @@ def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 7) -> DataFram
         centres = new
         if moved <= TOLERANCE and len(rows) == len(centres):
             break
+    else:
+        points.unpersist()
+        raise RuntimeError(f"the centres still move after {MAX_ITERATIONS} rounds")
     points.unpersist()
     return _assign(points, centres).select("stock_name", "x", "y", "cluster")
 

@@ -41,10 +41,10 @@ def _partial_gram_fn(n_dates: int, delta: float):
             if pdf.empty:
                 continue
             seen = True
-            for _, g in pdf.groupby("stock_name"):
+            for i, x, d in zip(pdf["i"], pdf["x"], pdf["d"]):
                 v = np.zeros(n_dates)
-                v[g["i"].to_numpy()] = g["x"].to_numpy()
-                k += np.outer(v, v) / (delta * g["d"].iat[0])
+                v[i] = x
+                k += np.outer(v, v) / (delta * d)
         if seen:
             ii, jj = np.nonzero(k)
             yield pd.DataFrame({"i": ii.astype("int32"), "j": jj.astype("int32"), "value": k[ii, jj]})
@@ -77,8 +77,10 @@ def min_variance_weights(returns: DataFrame, delta: float = 0.1, min_days: int =
     # All rows of a stock must sit in one partition for its outer product.
     xi = x.join(dates, "date").select("stock_name", "i", "x", "d", "n_days").repartition("stock_name")
 
+    # One row per stock, so that no stock's returns are split between two batches.
+    series = xi.groupBy("stock_name").agg(F.collect_list(F.struct("i", "x")).alias("r"), F.first("d").alias("d"))
     gram = (
-        xi.select("stock_name", "i", "x", "d")
+        series.select(F.col("r.i").alias("i"), F.col("r.x").alias("x"), "d")
         .mapInPandas(_partial_gram_fn(n_dates, delta), GRAM_SCHEMA)
         .groupBy("i", "j").agg(F.sum("value").alias("value"))
     )

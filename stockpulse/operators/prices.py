@@ -17,6 +17,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockpulse.functions.time import utc_month
 from stockpulse.schemas import QUOTE_BODY_SCHEMA
@@ -28,7 +29,11 @@ SUMMARY_METRICS = ["yearly_return", "mean_price", "min_price", "max_price", "pri
 def parsed_bodies(payloads: DataFrame) -> DataFrame:
     """Adds ``prices``: the parsed list, null when the body is not a complete
     JSON object with a ``prices`` array."""
-    return payloads.withColumn("prices", F.from_json("body", QUOTE_BODY_SCHEMA).getField("prices"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # In brackets, text after the object makes the array invalid or longer than one.
+    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(QUOTE_BODY_SCHEMA), strict)
+    whole = F.get(F.filter(F.array(bodies), lambda b: F.size(b) == 1), 0)
+    return payloads.withColumn("prices", F.get(whole, 0).getField("prices"))
 
 
 def parse_price_history(payloads: DataFrame) -> DataFrame:

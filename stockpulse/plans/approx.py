@@ -26,4 +26,4 @@ def heavy_hitter_stocks(spark: SparkSession, data_dir: str, share: float = 0.01)
 
 def sampled_trade_audit(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 20250628) -> DataFrame:
     """A reproducible one-percent random sample of trade events."""
-    return approx.sample_rows(tables.trade_log(spark, data_dir).select(*TRADE_COLUMN_NAMES), fraction, seed)
+    return approx.sample_rows(tables.trade_log(spark, data_dir), fraction, seed).select(*TRADE_COLUMN_NAMES)

@@ -8,7 +8,6 @@ a fresh temporary folder and record it in the session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,8 +70,5 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder below the shared root for one run."""
-    path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new path below the shared root for one run; Spark's writers create the folder."""
+    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

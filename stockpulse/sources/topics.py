@@ -7,7 +7,6 @@ the same columns, so every ingest rule runs unchanged on either.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +44,17 @@ def _kafka_records(df: DataFrame) -> DataFrame:
     )
 
 
-def _split_file_path(path: str):
-    """(folder, glob filter) for a single-file dataset, else (path, None).
+def _split_file_path(spark: SparkSession, path: str):
+    """(folder, file name) for a dataset that is a single file, else (path, None).
 
-    A file stream source watches a folder; a dataset that is one file is read
-    by watching its folder with a file-name filter.
+    A file stream source watches a folder; a single file is read by watching
+    its folder with a file-name filter.  Spark itself tells what the path is,
+    so this works for every storage that it can read.
     """
-    local = path.removeprefix("file:")
-    if "://" not in path and os.path.isfile(local):
-        folder, name = os.path.split(local)
+    path = path.rstrip("/")
+    folder, _, name = path.rpartition("/")
+    first = spark.read.schema(RECORD_SCHEMA).parquet(path).select("_metadata.file_path").first()
+    if first and first[0].split("/")[-2:] == path.split("/")[-2:]:
         return folder, name
     return path, None
 
@@ -78,7 +79,7 @@ def read_topic_stream(spark: SparkSession, source, max_files_per_trigger: int |
         if max_offsets_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
         return _kafka_records(spark.readStream.format("kafka").options(**opts).load())
-    folder, name = _split_file_path(source)
+    folder, name = _split_file_path(spark, source)
     reader = spark.readStream.schema(RECORD_SCHEMA).format("parquet")
     if name is not None:
         reader = reader.option("pathGlobFilter", name)

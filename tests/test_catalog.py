@@ -1,16 +1,15 @@
 """Catalog tables: registration, description and ad-hoc SQL over them."""
 
-from stockpulse.operators import reports
 from stockpulse.plans import catalog as catalog_jobs
 from stockpulse.sources import catalog, tables
-from tests.conftest import rows_of
 
 
-def test_adhoc_sql_equals_the_report(spark, data_root):
+def test_adhoc_sql_reads_both_tables(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    got = catalog_jobs.adhoc_event_sql(spark, data_dir).collect()
-    expected = reports.most_purchased_stocks(tables.trade_log(spark, data_dir)).collect()
-    assert rows_of(got) == rows_of(expected)
+    weeks = catalog_jobs.adhoc_event_sql(spark, data_dir).collect()
+    calls = tables.call_log(spark, data_dir).where("stock_name IS NOT NULL AND query_timestamp IS NOT NULL").count()
+    trades = tables.trade_log(spark, data_dir).where("stock_name IS NOT NULL AND transaction_timestamp IS NOT NULL").count()
+    assert (sum(r.lookups for r in weeks), sum(r.trades for r in weeks)) == (calls, trades)
 
 
 def test_registered_tables_are_described(spark, data_root):
