@@ -108,7 +108,7 @@ def train_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "la
     if not counts:
         return LanguageModel([], np.ones((0, 1)), np.zeros((_BUCKETS, 1)), np.ones(1))
     share = F.create_map(*[F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, min(1.0, per_language / n))])
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= share[F.col("lang")] * (1 << 30)).collect()
+    sample = rows.filter(F.rand(7) < share[F.col("lang")]).collect()
     return fit([r["text"].encode() for r in sample], [r["lang"] for r in sample])
 
 

@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpulse.llm.rows import about
+
 #: Usual short notices by licence family.
 NOTICES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "This file is distributed under the Apache License 2.0.", "SPDX-License-Identifier: Apache-2.0"),
@@ -35,7 +37,7 @@ OTHER_USES = (
     "Apache helicopters flew over the creative quarter.", "All source material is subject to review.", "The work is available in common libraries.",
 )
 UNKNOWN = "unknown"
-#: Ordinary paragraphs to learn from, taken from so many documents.
+#: Ordinary paragraphs to learn from, taken from about so many documents.
 SAMPLE_DOCUMENTS = 200
 #: Share of a notice's words that a paragraph must have.
 MIN_OVERLAP = 0.6
@@ -74,8 +76,8 @@ class LicenceModel:
 def train_licence_model(docs: DataFrame, text_col: str = "text") -> LicenceModel:
     """Fit on the notices and on the paragraphs of a few documents."""
     spark = docs.sparkSession
-    texts = docs.select(F.substring(text_col, 1, 20_000).alias("text")).filter("text IS NOT NULL").orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS)
-    ordinary = texts.select(F.explode(_paragraphs("text")).alias("text")).filter(~F.lower("text").rlike("licen[sc]e|copyright")).select(F.lit(UNKNOWN).alias("family"), _words("text").alias("words"))
+    texts = docs.select(F.substring(text_col, 1, 20_000).alias("text")).filter("text IS NOT NULL")
+    ordinary = about(texts, SAMPLE_DOCUMENTS).select(F.explode(_paragraphs("text")).alias("text")).filter(~F.lower("text").rlike("licen[sc]e|copyright")).select(F.lit(UNKNOWN).alias("family"), _words("text").alias("words"))
     examples = _examples(spark)
     rows = examples.union(ordinary).cache()
     # words that ordinary paragraphs use tell nothing about licences

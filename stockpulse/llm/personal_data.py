@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpulse.llm.rows import about
 from stockpulse.llm.texts import slices
 
 KINDS = ("email", "ip", "card", "phone")
-#: Texts that the field's weights are learned from, and the longest of them.
+#: About so many texts teach the field its weights; longer ones are left out.
 TRAINING_TEXTS = 1500
 MAX_TRAINING_CHARS = 20_000
 #: A mention that no pattern accepts is labelled only when another resembles it and the field is this sure.
@@ -201,7 +202,7 @@ def label_probabilities(documents: list[Mentions], field: Field, rounds: int = 1
 def train_field(docs: DataFrame, text_col: str = "text", n_texts: int = TRAINING_TEXTS) -> Field:
     """Learn the weights from a bounded sample, labelled by the patterns."""
     texts = docs.select(F.col(text_col).alias("text")).filter((F.length("text") <= MAX_TRAINING_CHARS) & F.col("text").rlike("[0-9]{3}"))
-    sample = [r["text"] for r in texts.orderBy(F.xxhash64("text"), "text").limit(n_texts).collect()]
+    sample = [r["text"] for r in about(texts, n_texts).collect()]
     return fit_field([mentions(t, pattern_spans(t)) for t in sample])
 
 

@@ -16,3 +16,10 @@ def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is not in ``keys.key``."""
     return docs.withColumn("_key", row_key()).join(keys.select(F.col("key").alias("_key")), "_key", "left_anti").select(*docs.columns)
+
+
+def about(df: DataFrame, n: int, seed: int = 7) -> DataFrame:
+    """About ``n`` random rows; all of them if there are no more.  Each copy of a
+    repeated row is drawn by itself, so no group of copies floods the sample."""
+    total = df.count()
+    return df if total <= n else df.filter(F.rand(seed) < n / total)
