@@ -13,8 +13,8 @@ from array import array
 
 import numpy as np
 
-#: Words kept per worker before the cache starts anew (about 150 bytes each).
-CACHED_WORDS = 600_000
+#: Words kept per worker before those seen in one text only are forgotten (about 150 bytes each).
+CACHED_WORDS = 1_000_000
 #: A text is cut into stretches of this size, at places where no token can span the cut.
 _STRETCH = 1 << 20
 _CUT = re.compile(rb"[!-~](?=[ \n])")
@@ -23,6 +23,7 @@ _CONTROL = re.compile(rb"[\x1c-\x1f]")
 _OTHER_SPACE = (b"\t", b"\r", b"\x0b", b"\x0c", b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80")
 _UNIT = re.compile(r"\s*\S+|\s+")
 _TWO_SPACES = re.compile(r"\s\s")
+_ASCII_WORD = re.compile(rb"( ?[A-Za-z]+)([.,;:!?#$%&*|]*)")
 #: Plain words: letters whose lower case is one letter, then marks that no rule treats apart.
 _PLAIN = re.compile(r"( ?)([A-Za-zÀ-ÖØ-Þà-öø-ÿ]+)([.,;:!?#$%&*|]*)")
 
@@ -50,8 +51,11 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> tuple[int, ...]:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        as_letters = piece.encode().decode("latin-1").translate(self.letters)
-        ids = self[piece] = tuple(t.id for t in self.model.tokenize(as_letters))
+        if piece.isascii():  # letters or marks, which stand for themselves
+            as_letters = piece.replace(" ", self.letters[32])
+        else:
+            as_letters = piece.encode().decode("latin-1").translate(self.letters)
+        ids = self[piece] = tuple([t.id for t in self.model.tokenize(as_letters)])
         return ids
 
 
@@ -75,11 +79,35 @@ class Encoder(dict):
     def _clear(self) -> None:
         self.clear()
         self.flat, self.starts, self.counts = array("I"), array("q"), array("q")
+        self.again = bytearray()  # 1 for words that a later text used too
+
+    def _forget(self) -> None:
+        """Make room; words that several texts use stay, unless they are too many."""
+        flat, starts, counts = self.flat, self.starts, self.counts
+        common = [(word, n) for word, n in self.items() if self.again[n]]
+        self._clear()
+        if len(common) <= CACHED_WORDS // 2:
+            for word, n in common:
+                self._keep(word, flat[starts[n] : starts[n] + counts[n]])
+
+    def _keep(self, word: bytes, ids) -> int:
+        number = self[word] = len(self.starts)
+        self.starts.append(len(self.flat))
+        self.counts.append(len(ids))
+        self.flat.extend(ids)
+        self.again.append(0)
+        return number
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def __missing__(self, word: bytes) -> int:
+        if plain := _ASCII_WORD.fullmatch(word):
+            letters, marks = plain.groups()
+            ids = self.pieces[(letters.lower() if self.drops_space else letters).decode()]
+            if marks:
+                ids += self.pieces[marks.decode()]
+            return self._keep(word, ids)
         text = word.decode()
         if plain := _PLAIN.fullmatch(text):
             space, letters, marks = plain.groups()
@@ -91,11 +119,7 @@ class Encoder(dict):
                 ids += self.pieces[marks]
         else:
             ids = self._whole(text)
-        number = self[word] = len(self.starts)
-        self.starts.append(len(self.flat))
-        self.counts.append(len(ids))
-        self.flat.extend(ids)
-        return number
+        return self._keep(word, ids)
 
     def _words(self, text: bytes) -> list[bytes] | None:
         """The text in parts that no token spans; None if it must be encoded whole."""
@@ -110,11 +134,12 @@ class Encoder(dict):
 
     def _ids(self, text: bytes) -> np.ndarray:
         if len(self) >= CACHED_WORDS:
-            self._clear()
-        words = self._words(text)
+            self._forget()
+        words, known = self._words(text), len(self.starts)
         if words is None:
             return np.array(self._whole(text.decode()), np.uint32)
         numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        np.frombuffer(self.again, np.uint8)[numbers[numbers < known]] = 1
         counts = np.frombuffer(self.counts, np.int64)[numbers] if words else numbers
         total = int(counts.sum())
         if not total:
