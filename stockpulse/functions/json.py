@@ -62,6 +62,11 @@ def as_int(value: Column) -> Column:
     return F.when(value_type(value).isin(*_INTEGRAL), F.try_variant_get(value, "$", "int"))
 
 
+def as_long(value: Column) -> Column:
+    """The value when it is a JSON integer within 64 bits, else null."""
+    return F.when(value_type(value).isin(*_INTEGRAL), F.try_variant_get(value, "$", "bigint"))
+
+
 def string_field(doc: Column, key: str) -> Column:
     """A top-level key's value when it is a JSON string, else null."""
     return as_string(F.try_variant_get(doc, _path(key), "variant"))

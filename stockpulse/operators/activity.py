@@ -116,14 +116,26 @@ def top_traded_stocks_per_day(trades: DataFrame, k: int = 3) -> DataFrame:
 
 
 def trade_value_leaders(trades: DataFrame) -> DataFrame:
-    """Trades and total traded amount per stock, with a dense rank by amount."""
+    """Trades and total traded amount per stock, with a dense rank by amount.
+
+    Names are free text, so their number has no bound.  They are ranked within
+    bands of similar amounts, and each band starts after the ranks of the bands
+    above it; only the list of bands is ordered in one task."""
     per_stock = trades.groupBy("stock_name").agg(
         F.count(F.lit(1)).alias("trades"),
         F.coalesce(F.sum("transaction_amount"), F.lit(0.0)).alias("total_amount"),
     )
-    # One row per stock: the global rank window sees only the aggregate.
-    w = Window.orderBy(F.col("total_amount").desc())
-    return per_stock.withColumn("value_rank", F.dense_rank().over(w))
+    amount = F.col("total_amount")
+    band = F.when(F.isnan(amount), F.lit(float("inf"))).otherwise(F.signum(amount) * F.ceil(F.log2(F.abs(amount) + 1) * 64))
+    in_band = Window.partitionBy("_band").orderBy(amount.desc())
+    ranked = per_stock.withColumn("_band", band).withColumn("_rank", F.dense_rank().over(in_band))
+    above = Window.orderBy(F.col("_band").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    bands = ranked.groupBy("_band").agg(F.max("_rank").alias("_ranks")).select(
+        "_band", F.coalesce(F.sum("_ranks").over(above), F.lit(0)).alias("_above")
+    )
+    return ranked.join(bands, "_band").select(
+        "stock_name", "trades", "total_amount", (F.col("_above") + F.col("_rank")).cast("int").alias("value_rank")
+    )
 
 
 def trade_size_bucket(quantity="quantity"):

@@ -59,11 +59,18 @@ def median_forecast(daily: DataFrame, origin: dt.date, horizon: int = 7, window_
 def trade_volume_forecast(trades: DataFrame, horizon: int = 7, window_days: int = 28,
                           origin: dt.date | None = None) -> DataFrame:
     """Forecast of each stock's traded quantity for the ``horizon`` days
-    after the last day of the log (or after ``origin``)."""
+    after the last day of the log (or after ``origin``).
+
+    Days on which fewer than a tenth of the usual number of stocks trade are
+    not taken for the last day: a few trades with a date in the future would
+    otherwise leave every window empty."""
     daily = daily_quantities(trades)
     if origin is None:
-        # One scalar: the last day with a trade.
-        origin = daily.agg(F.max("day")).first()[0]
+        days = daily.groupBy("day").agg(F.count(F.lit(1)).alias("stocks")).agg(
+            F.percentile_approx("stocks", 0.5).alias("usual"), F.collect_list(F.struct("day", "stocks")).alias("days")
+        )  # one entry per calendar day
+        busy = F.filter("days", lambda d: d["stocks"] * 10 >= F.col("usual"))
+        origin = days.select(F.array_max(F.transform(busy, lambda d: d["day"]))).first()[0]
         if origin is None:
             return median_forecast(daily, dt.date(1970, 1, 1), horizon, window_days).limit(0)
     return median_forecast(daily, origin, horizon, window_days)

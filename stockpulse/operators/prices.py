@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockpulse.functions.json import as_double, as_long, parse_document, variant_fields
 from stockpulse.functions.time import utc_month
 from stockpulse.schemas import QUOTE_BODY_SCHEMA
 
@@ -33,7 +34,16 @@ def parsed_bodies(payloads: DataFrame) -> DataFrame:
     # In brackets, text after the object makes the array invalid or longer than one.
     bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(QUOTE_BODY_SCHEMA), strict)
     whole = F.get(F.filter(F.array(bodies), lambda b: F.size(b) == 1), 0)
-    return payloads.withColumn("prices", F.get(whole, 0).getField("prices"))
+    # One element that isn't an object makes the typed read give up on the
+    # list; only such bodies are read again, element by element.
+    elements = F.try_variant_get(parse_document(F.col("body")), "$.prices", "array<variant>")
+    return payloads.withColumn("prices", F.coalesce(F.get(whole, 0).getField("prices"), F.transform(elements, _entry)))
+
+
+def _entry(element: Column) -> Column:
+    """A list element as a price entry; all fields are null unless it is an object."""
+    fields = variant_fields(element, ["date", "open", "close", "adjclose"])
+    return F.struct(as_long(fields["date"]).alias("date"), *[as_double(fields[k]).alias(k) for k in ("open", "close", "adjclose")])
 
 
 def parse_price_history(payloads: DataFrame) -> DataFrame:
