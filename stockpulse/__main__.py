@@ -5,6 +5,7 @@
     python -m stockpulse run daily_trade_activity --data /data/stock-service --output /out/daily
     python -m stockpulse ingest trade --source broker:9092 --topic stock_operation \\
         --table /data/trades --quarantine /data/rejected --checkpoint /data/progress
+    python -m stockpulse ingest-all --kafka broker:9092 --folder /data/landed
 
 With ``spark-submit``, pass this file and the same arguments.  ``--param
 name=value`` sets a job parameter (numbers are converted).  Without
@@ -42,6 +43,19 @@ def _ingest(args: argparse.Namespace) -> int:
     return 0
 
 
+def _ingest_all(args: argparse.Namespace) -> int:
+    from stockpulse.sources.topics import KafkaTopic
+    from stockpulse.streaming import LIVE_TRIGGER, ONCE_TRIGGER
+    from stockpulse.streaming.ingest import await_all
+    from stockpulse.streaming.live import KINDS, start_live_ingest
+
+    spark = SparkSession.builder.appName("stockpulse-ingest").getOrCreate()
+    sources = {topic: KafkaTopic(args.kafka, topic) if args.kafka else f"{args.records}/{topic}" for topic in KINDS}
+    limit = {"max_offsets_per_trigger" if args.kafka else "max_files_per_trigger": args.batch_size}
+    await_all(start_live_ingest(spark, sources, args.folder, ONCE_TRIGGER if args.once else LIVE_TRIGGER, **limit))
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     from stockpulse.plans.registry import jobs
 
@@ -63,7 +77,16 @@ def main(argv: list[str] | None = None) -> int:
     live.add_argument("--checkpoint", required=True, help="folder that keeps the progress")
     live.add_argument("--batch-size", type=int, help="most Kafka records, or files, in one batch")
     live.add_argument("--once", action="store_true", help="stop when everything present is landed")
+    both = sub.add_parser("ingest-all", help="land the events of both topics until stopped")
+    where = both.add_mutually_exclusive_group(required=True)
+    where.add_argument("--kafka", help="Kafka servers")
+    where.add_argument("--records", help="folder with one folder of records per topic")
+    both.add_argument("--folder", required=True, help="folder for event tables, rejected records, counts and progress")
+    both.add_argument("--batch-size", type=int, help="most Kafka records, or files, in one batch")
+    both.add_argument("--once", action="store_true", help="stop when everything present is landed")
     args = parser.parse_args(argv)
+    if args.command == "ingest-all":
+        return _ingest_all(args)
     if args.command == "ingest":
         return _ingest(args)
 
