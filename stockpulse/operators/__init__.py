@@ -10,6 +10,8 @@
 ``clusters``    k-means grouping of stocks
 ``direction``   next-day direction model
 ``portfolio``   minimum-variance weights
+``advice``      back-tests of investment advice
+``cleaning``    trades made fit for analysis
 ``forecast``    daily traded quantity forecast
 ``anomalies``   robust per-trade anomaly scores
 ``quality``     data-quality checks
