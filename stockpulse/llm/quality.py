@@ -9,6 +9,7 @@ look at the texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,27 @@ POLICIES = {
 }
 CURRENT_POLICY = "2"
 
+#: ``n_upper`` counts capitals, ``n_lower`` all other letters.
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_lower")
 _SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
 _SPACES = np.array([9, 10, 11, 12, 13, 32])
+_ASCII = bytes(range(128))
+
+
+@cache
+def _letter_kinds() -> np.ndarray:
+    """By code point: 1 for a capital, 2 for any other letter; no letters stand behind the table."""
+    return np.array([1 if c.isupper() else 2 * c.isalpha() for c in map(chr, range(0x40000))], np.uint8)
+
+
+def _letters(text: bytes, of: np.ndarray) -> tuple[int, int]:
+    """Capitals and other letters of all scripts; those of scripts without capitals are other letters."""
+    upper, other = int(of[65:91].sum()), int(of[97:123].sum())
+    if of[128:].any():
+        codes = np.frombuffer(text.translate(None, _ASCII).decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+        kinds = np.bincount(_letter_kinds()[np.minimum(codes, 0x3FFFF)], minlength=3)
+        upper, other = upper + int(kinds[1]), other + int(kinds[2])
+    return upper, other
 
 
 def measure(text: bytes) -> tuple[int, ...]:
@@ -52,7 +71,7 @@ def measure(text: bytes) -> tuple[int, ...]:
         filled = [line for line in lines if line.strip()]
         again = len(filled) - len(set(filled))
     code_points = len(text) - int(of[128:192].sum())
-    return (len(words), code_points - int(of[_SPACES].sum()), int(of[_SYMBOLS].sum()), again, repeated, len(lines), int(of[65:91].sum()), int(of[97:123].sum()))
+    return (len(words), code_points - int(of[_SPACES].sum()), int(of[_SYMBOLS].sum()), again, repeated, len(lines), *_letters(text, of))
 
 
 def _failures() -> Column:

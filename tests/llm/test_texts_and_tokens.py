@@ -93,6 +93,12 @@ def test_quality_measures_equal_a_plain_version(spark):
     assert {r.rule: (r.n_failed, r.n_only) for r in quality.ablate(ledger).collect()}["repeated_words"] == (2, 0)
 
 
+def test_one_acronym_does_not_reject_other_scripts(spark):
+    words = ["слово", "λέξη", "كلمة", "文字", "СЛОВО", "WORD"]
+    texts = ["NATO " + " ".join(f"{word}{i}" for i in range(60)) for word in words]
+    assert sorted(r.doc_id for r in quality.keep_passing(documents(spark, texts)).collect()) == [0, 1, 2, 3]
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = language.train_model(docs.where("doc_id % 4 <> 2"))
