@@ -1,10 +1,12 @@
 """Removing passages that a document shares with an earlier one.
 
-A hash of each line leads from a document to the first holder of that line.
-Two documents that share enough words this way are aligned like two versions of
-a file: lines that occur once in both, in the same order, are the anchors
-(patience diff), and equal neighbours extend them to blocks.  Long blocks are
-deleted from the later document, so the first holder keeps every passage.
+A run is the shortest stretch of lines with enough words from a given line on,
+or back from one.  A hash of each run leads from a document to the first holder
+of that run, and the two are aligned like two versions of a file: runs that
+occur once in both, in the same order, are the anchors (patience diff), and
+equal neighbours extend them to blocks.  Runs that the alignment leaves over
+have moved or repeat, and count as well.  All blocks are deleted from the later
+document, so the first holder keeps every passage.
 """
 
 from __future__ import annotations
@@ -12,30 +14,50 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.llm.rows import row_key
 from stockpulse.llm.storage import stored
+from stockpulse.llm.texts import slices, span_hashes, text_column
 
 #: Common blocks with fewer words stay: headings and stock phrases are no copies.
 MIN_BLOCK_WORDS = 50
 
 
-def _anchors(later: list[int | None], earlier: list[int]) -> list[tuple[int, int]]:
-    """Positions of lines that both documents hold once, in an order that both share."""
-    count, other = Counter(later), Counter(earlier)
-    place = {h: j for j, h in reversed(list(enumerate(earlier)))}
-    common = [(i, place[h]) for i, h in enumerate(later) if count[h] == 1 == other[h]]
-    if not common:  # repeated lines only: the first of each
-        first = {h: i for i, h in reversed(list(enumerate(later)))}
-        common = sorted((i, place[h]) for h, i in first.items() if h in place)
-    ends: list[int] = []  # smallest last position of an increasing run, by length
+def hashed_lines(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each line, and its number of words."""
+    lines = text.split(b"\n")
+    hashes = np.frombuffer(b"".join(blake2b(line, digest_size=8).digest() for line in lines), np.uint64)
+    words = np.array([line.count(b" ") + 1 if line.strip(b" ") else 0 for line in lines])
+    return hashes, words
+
+
+def line_runs(hashes: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, line after the last, and hash of each run.
+
+    Every line with words of a block that has ``min_words`` lies in a run within that block.
+    """
+    total = np.concatenate([[0], np.cumsum(words)])
+    filled = np.flatnonzero(words)
+    ahead = np.searchsorted(total, total[filled] + min_words)
+    back = np.searchsorted(total, total[filled + 1] - min_words, side="right") - 1
+    spans = np.concatenate([np.stack([filled, ahead], 1)[ahead < len(total)], np.stack([back, filled + 1], 1)[back >= 0]])
+    starts, ends = np.unique(spans, axis=0).T
+    return starts, ends, span_hashes(hashes, starts, ends)
+
+
+def _in_order(common: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The longest part of ``common`` whose last items increase."""
+    ends: list[int] = []  # smallest last item of an increasing part, by length
     tails: list[int] = []
     back = [-1] * len(common)
-    for n, (_, j) in enumerate(common):
+    for n, (_, _, j) in enumerate(common):
         k = bisect_left(ends, j)
         back[n] = tails[k - 1] if k else -1
         ends[k : k + 1], tails[k : k + 1] = [j], [n]
@@ -46,54 +68,55 @@ def _anchors(later: list[int | None], earlier: list[int]) -> list[tuple[int, int
     return out[::-1]
 
 
-def common_blocks(later: list[int], earlier: list[int], words: list[int], min_words: int = MIN_BLOCK_WORDS) -> list[tuple[int, int]]:
+def common_blocks(later: np.ndarray, earlier: np.ndarray, words: np.ndarray, min_words: int = MIN_BLOCK_WORDS) -> list[tuple[int, int]]:
     """First and last line of each long block of ``later`` that ``earlier`` holds too.
 
-    ``words`` counts the words of the later document's lines.  The rest is
-    aligned again until nothing long is found, which also catches passages that
-    moved or repeat.
+    ``words`` counts the words of the later document's lines.
     """
-    found: list[tuple[int, int]] = []
-    left: list[int | None] = list(later)
-    while True:
-        blocks, done = [], -1
-        for i, j in _anchors(left, earlier):
-            if i <= done:
-                continue
-            start, end, at = i, i, j
-            while start > done + 1 and at and left[start - 1] == earlier[at - 1]:
-                start, at = start - 1, at - 1
-            while end + 1 < len(left) and j + 1 < len(earlier) and left[end + 1] == earlier[j + 1]:
-                end, j = end + 1, j + 1
-            done = end
-            if sum(words[start : end + 1]) >= min_words:
-                blocks.append((start, end))
-        if not blocks:
-            return sorted(found)
-        found += blocks
-        for start, end in blocks:
-            left[start : end + 1] = [None] * (end - start + 1)  # equal to no line
+    known = dict(zip(later.tolist(), words.tolist(), strict=True))
+    starts, ends, runs = (a.tolist() for a in line_runs(later, words, min_words))
+    places, _, others = (a.tolist() for a in line_runs(earlier, np.array([known.get(h, min_words) for h in earlier.tolist()], np.int64), min_words))
+    place = dict(zip(reversed(others), reversed(places), strict=True))
+    count, other = Counter(runs), Counter(others)
+    common = [(s, e, place[h], count[h] == 1 == other[h]) for s, e, h in zip(starts, ends, runs, strict=True) if h in place]
+    anchors = _in_order([c[:3] for c in common if c[3]])
+    a, b, held = later.tolist(), earlier.tolist(), bytearray(len(later))
+    for start, end, at in anchors + [c[:3] for c in common]:
+        if 0 not in held[start:end]:
+            continue
+        to = at + end - start
+        while start and at and not held[start - 1] and a[start - 1] == b[at - 1]:
+            start, at = start - 1, at - 1
+        while end < len(a) and to < len(b) and not held[end] and a[end] == b[to]:
+            end, to = end + 1, to + 1
+        held[start:end] = b"\1" * (end - start)
+    edges = np.flatnonzero(np.diff(np.frombuffer(b"\0" + held + b"\0", np.int8)))
+    return [(int(s), int(e) - 1) for s, e in zip(edges[::2], edges[1::2], strict=True)]
 
 
 def repeated_blocks(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Blocks of lines to delete: ``key`` of the document, and ``blocks`` with the
     first and last line of each, counted from 0."""
-    line = F.struct(F.xxhash64("col").alias("hash"), F.when(F.trim("col") == "", 0).otherwise(F.length("col") - F.length(F.replace("col", F.lit(" "), F.lit(""))) + 1).alias("words"))
-    lines = stored(docs.select(row_key(id_col, text_col).alias("doc"), F.posexplode(F.split(text_col, "\n"))).select("doc", "pos", line.alias("line")).select("doc", "pos", "line.*"), "lines")
-    first = lines.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last").select("hash", "first")
-    pairs = (
-        lines.join(first, "hash").filter("doc <> first")
-        .groupBy("doc", "first").agg(F.sum("words").alias("shared")).filter(F.col("shared") >= min_words // 2)
-        .select("doc", "first")
-    )
-    pairs = stored(pairs, "line-pairs")
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            lines = [hashed_lines(t or b"") for t in text_column(batch, "text")]
+            runs = [np.unique(hashes) for hashes, _ in lines]
+            arrays = [pa.array([h.view(np.int64) for h, _ in lines], pa.list_(pa.int64())), pa.array([w for _, w in lines], pa.list_(pa.int64())), pa.array([r.view(np.int64) for r in runs], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=["doc", "hashes", "words", "runs"])
+
+    rows = docs.select(row_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
+    key = rows.schema["doc"].dataType.simpleString()
+    lines = stored(rows.mapInArrow(split, f"doc {key}, hashes array<bigint>, words array<bigint>, runs array<bigint>"), "lines")
+    runs = lines.select("doc", F.explode("runs").alias("run"))
+    first = runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last").select("run", "first")
+    pairs = stored(runs.join(first, "run").filter("doc <> first").select("doc", "first").distinct(), "line-pairs")
     involved = pairs.select(F.explode(F.array("doc", "first")).alias("doc")).distinct()
-    whole = lines.join(involved, "doc", "left_semi").groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("pos", "hash", "words"))).alias("lines"))
-    whole = stored(whole.select("doc", F.col("lines.hash").alias("hashes"), F.col("lines.words").alias("words")), "lines-of-pairs")
+    whole = stored(lines.join(involved, "doc", "left_semi").select("doc", "hashes", "words").dropDuplicates(["doc"]), "lines-of-pairs")
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            blocks = [common_blocks(list(a), list(b), list(w), min_words) for a, b, w in zip(batch["hashes"], batch["earlier"], batch["words"], strict=True)]
+            blocks = [common_blocks(a.view(np.uint64), b.view(np.uint64), w, min_words) for a, b, w in zip(batch["hashes"], batch["earlier"], batch["words"], strict=True)]
             rows = [(i, h, s, e) for i, h, found in zip(batch["id"], batch["text_hash"], blocks, strict=True) for s, e in found]
             yield pd.DataFrame(rows, columns=["id", "text_hash", "first", "last"]).astype({"id": "Int64"})
 

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +123,34 @@ def test_only_the_first_holder_keeps_a_passage(spark):
     rows = [(3, f"{own(3)}\n{passage}\nend"), (1, f"{own(1)}\n{passage}"), (2, f"{passage}\n{own(2)}\n{passage}"), (4, f"short line\n{own(4)}"), (5, "short line"), (6, None), (7, "")]
     got = {r.doc_id: r.text for r in line_dedup.delete_repeated_blocks(documents(spark, rows)).collect()}
     assert got == {1: rows[1][1], 2: own(2), 3: f"{own(3)}\nend", 4: rows[3][1], 5: "short line", 6: None, 7: ""}
+
+
+def words(name, n, between=" "):
+    return between.join(f"{name}{k}" for k in range(n))
+
+
+def left_over(spark, *texts):
+    """What is left of each text, in order."""
+    return [r.text for r in sorted(line_dedup.delete_repeated_blocks(documents(spark, list(enumerate(texts)))).collect())]
+
+
+def test_short_common_lines_hide_no_passage(spark):
+    long = words("p", 60)
+    assert left_over(spark, f"a\n{long}", f"{long}\na") == [f"a\n{long}", "a"]
+    assert left_over(spark, f"{long}\n\n{long}", f"x\n\ny\n{long}") == [f"{long}\n\n{long}", "x\n\ny"]
+
+
+def test_blocks_equal_a_plain_search():
+    r = random.Random(5)
+    for _ in range(400):
+        sizes = [r.choice([0, 1, 2, 3, 7]) for _ in range(6)]
+        later, earlier = ([r.randrange(6) for _ in range(r.randint(1, 14))] for _ in range(2))
+        expected = set()
+        for i in range(len(later)):
+            for j in range(i + 1, len(later) + 1):
+                part = later[i:j]
+                if sum(sizes[x] for x in part) >= 7 and any(earlier[k : k + len(part)] == part for k in range(len(earlier))):
+                    expected |= {k for k in range(i, j) if sizes[later[k]]}
+        hashes = [similarity_join.mix(np.array(d, np.uint64) + np.uint64(1)) for d in (later, earlier)]
+        found = line_dedup.common_blocks(*hashes, np.array([sizes[x] for x in later]), 7)
+        assert {k for s, e in found for k in range(s, e + 1) if sizes[later[k]]} == expected
