@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.llm.rows import row_key
 from stockpulse.llm.storage import stored
-from stockpulse.llm.texts import slices, span_hashes, text_column
+from stockpulse.llm.texts import slices, span_hashes, text_column, word_bounds
 
 #: Common blocks with fewer words stay: headings and stock phrases are no copies.
 MIN_BLOCK_WORDS = 50
@@ -34,7 +34,8 @@ def hashed_lines(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each line, and its number of words."""
     lines = text.split(b"\n")
     hashes = np.frombuffer(b"".join(blake2b(line, digest_size=8).digest() for line in lines), np.uint64)
-    words = np.array([line.count(b" ") + 1 if line.strip(b" ") else 0 for line in lines])
+    ends = np.cumsum([len(line) + 1 for line in lines])
+    words = np.diff(np.searchsorted(word_bounds(np.frombuffer(text, np.uint8))[0], ends), prepend=0)
     return hashes, words
 
 

@@ -140,6 +140,12 @@ def test_short_common_lines_hide_no_passage(spark):
     assert left_over(spark, f"{long}\n\n{long}", f"x\n\ny\n{long}") == [f"{long}\n\n{long}", "x\n\ny"]
 
 
+def test_words_of_indented_and_tabbed_lines(spark):
+    code, table = "\n".join([" " * 12 + "}"] * 4), words("t", 60, "\t")
+    assert left_over(spark, f"x\n{code}", f"y\n{code}") == [f"x\n{code}", f"y\n{code}"]
+    assert left_over(spark, f"x\n{table}", f"y\n{table}") == [f"x\n{table}", "y"]
+
+
 def test_blocks_equal_a_plain_search():
     r = random.Random(5)
     for _ in range(400):
