@@ -102,7 +102,7 @@ def repeated_blocks(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS, id_col: s
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             lines = [hashed_lines(t or b"") for t in text_column(batch, "text")]
-            runs = [np.unique(hashes) for hashes, _ in lines]
+            runs = [np.unique(line_runs(*of, min_words)[2]) for of in lines]
             arrays = [pa.array([h.view(np.int64) for h, _ in lines], pa.list_(pa.int64())), pa.array([w for _, w in lines], pa.list_(pa.int64())), pa.array([r.view(np.int64) for r in runs], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=["doc", "hashes", "words", "runs"])
 

@@ -140,6 +140,11 @@ def test_short_common_lines_hide_no_passage(spark):
     assert left_over(spark, f"{long}\n\n{long}", f"x\n\ny\n{long}") == [f"{long}\n\n{long}", "x\n\ny"]
 
 
+def test_passage_whose_lines_occurred_apart(spark):
+    a, b = words("a", 26), words("b", 26)
+    assert left_over(spark, a, b, f"{a}\n{b}", f"{a}\n{b}\nend") == [a, b, f"{a}\n{b}", "end"]
+
+
 def test_words_of_indented_and_tabbed_lines(spark):
     code, table = "\n".join([" " * 12 + "}"] * 4), words("t", 60, "\t")
     assert left_over(spark, f"x\n{code}", f"y\n{code}") == [f"x\n{code}", f"y\n{code}"]
