@@ -37,6 +37,8 @@ OTHER_USES = (
     "Apache helicopters flew over the creative quarter.", "All source material is subject to review.", "The work is available in common libraries.",
 )
 UNKNOWN = "unknown"
+#: Paragraphs that may hold a notice; all others are ordinary without a closer look.
+MENTION = r"(?i)licen[sc]|\b(spdx|gnu|[al]?gpl|mpl|bsd|cc[ -]by|creative commons)\b"
 #: Ordinary paragraphs to learn from, taken from about so many documents.
 SAMPLE_DOCUMENTS = 200
 #: Share of a notice's words that a paragraph must have.
@@ -59,10 +61,10 @@ def _paragraphs(text: str) -> Column:
 
 
 class LicenceModel:
-    """The trained classifier, its threshold, and the words without which it predicts nothing."""
+    """The trained classifier and its threshold."""
 
-    def __init__(self, pipeline: PipelineModel, families: list[str], threshold: float, telling: list[str]):
-        self.pipeline, self.families, self.threshold, self.telling = pipeline, families, threshold, telling
+    def __init__(self, pipeline: PipelineModel, families: list[str], threshold: float):
+        self.pipeline, self.families, self.threshold = pipeline, families, threshold
 
     def predict(self, paragraphs: DataFrame) -> DataFrame:
         """Adds ``family`` and ``probability`` to rows with ``words``."""
@@ -80,10 +82,6 @@ def train_licence_model(docs: DataFrame, text_col: str = "text") -> LicenceModel
     ordinary = about(texts, SAMPLE_DOCUMENTS).select(F.explode(_paragraphs("text")).alias("text")).filter(~F.lower("text").rlike("licen[sc]e|copyright")).select(F.lit(UNKNOWN).alias("family"), _words("text").alias("words"))
     examples = _examples(spark)
     rows = examples.union(ordinary).cache()
-    # words that ordinary paragraphs use tell nothing about licences
-    common = F.array_distinct(F.flatten(F.collect_list("words")))
-    usual = set(rows.filter(F.col("family") == UNKNOWN).agg(common.alias("w")).first()["w"])
-    telling = sorted(set(examples.filter(F.col("family") != UNKNOWN).agg(common.alias("w")).first()["w"]) - usual)
     grams = [NGram(n=n, inputCol="words", outputCol=f"grams{n}") for n in (2, 3)]
     join = SQLTransformer(statement="SELECT *, concat(words, grams2, grams3) AS grams FROM __THIS__")
     vectors = CountVectorizer(inputCol="grams", outputCol="features", binary=True, vocabSize=4096, minDF=1)
@@ -93,7 +91,7 @@ def train_licence_model(docs: DataFrame, text_col: str = "text") -> LicenceModel
     features = Pipeline(stages=[*grams, join, vectors]).fit(examples)  # n-grams of the notices only
     weighted = features.transform(rows).withColumn("weight", F.when(F.col("family") == UNKNOWN, 0.2).otherwise(1.0))
     fitted = regression.fit(labels.transform(weighted))
-    model = LicenceModel(PipelineModel([*features.stages, fitted]), labels.labels, 0.0, telling)
+    model = LicenceModel(PipelineModel([*features.stages, fitted]), labels.labels, 0.0)
     alarms = model.predict(rows.filter(F.col("family") == UNKNOWN).select("words")).filter(F.col("family") != UNKNOWN)
     highest = alarms.agg(F.percentile_approx("probability", 1 - MAX_FALSE_ALARMS)).first()[0]
     model.threshold = max(0.5, highest or 0.0)
@@ -111,9 +109,9 @@ def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     first = F.struct(F.lit(-1).alias("paragraph"), F.expr("CAST(array() AS array<string>)").alias("words"))
-    telling = F.array(*map(F.lit, model.telling))
-    numbered = F.transform(_paragraphs("text"), lambda p, i: F.struct(i.alias("paragraph"), _words(p).alias("words")))
-    paragraphs = rows.select("row", "doc_id", F.inline(F.concat(F.array(first), F.filter(numbered, lambda p: F.arrays_overlap(p["words"], telling)))))
+    numbered = F.transform(_paragraphs("text"), lambda p, i: F.struct(i.alias("paragraph"), p.alias("text")))
+    mentions = F.transform(F.filter(numbered, lambda p: p["text"].rlike(MENTION)), lambda p: F.struct(p["paragraph"].alias("paragraph"), _words(p["text"]).alias("words")))
+    paragraphs = rows.select("row", "doc_id", F.inline(F.concat(F.array(first), mentions)))
     notices = F.array(*[F.struct(F.lit(family).alias("of"), F.array(*[_words(F.lit(t)) for t in texts]).alias("texts")) for family, texts in NOTICES.items()])
     share = lambda notice: F.size(F.array_intersect(notice, F.col("words"))) / F.size(F.array_distinct(notice))
     closest = F.array_max(F.flatten(F.transform(F.filter(notices, lambda n: n["of"] == F.col("family")), lambda n: F.transform(n["texts"], share))))
