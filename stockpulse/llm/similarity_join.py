@@ -130,23 +130,37 @@ def links_in_tile(nodes: list[int], groups: list[int], sets: list[np.ndarray]) -
     return found
 
 
-def _tile_links(members: DataFrame, texts: DataFrame, complete: bool) -> DataFrame:
-    """Links within each tile of ``members(hub, node, group)``.
+def _dealt(members: DataFrame, complete: bool) -> DataFrame:
+    """``members(hub, node, group)`` dealt into parts, named by ``left`` and ``right``.
 
-    A large tile is split; its hub goes to every part.  With ``complete``, so
-    do all documents that aren't known to be connected with the hub.
+    Each part of a tile has its hub.  With ``complete``, documents that aren't
+    known to be connected with the hub must meet all others instead: both kinds
+    are dealt into blocks, and each pair of blocks that must meet is a part.
     """
     own = members.filter("node = hub").select("hub", F.col("group").alias("hub_group"))
-    sizes = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).cast("int").alias("parts"))
-    everywhere = (F.col("node") == F.col("hub")) | (F.lit(complete) & (F.col("group") != F.col("hub_group")))
-    part = F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), "parts").cast("int")))
-    dealt = members.join(own.join(sizes, "hub"), "hub").select("hub", "node", "group", F.explode(part).alias("part"))
+    known = members.join(own, "hub").select("hub", "node", "group", (F.lit(complete) & (F.col("group") != F.col("hub_group"))).alias("apart"))
+    blocks = lambda chosen: F.ceil(F.count_if(chosen) / (TILE_ROWS // 2 if complete else TILE_ROWS)).cast("int")
+    sizes = known.groupBy("hub").agg(blocks(~F.col("apart")).alias("near"), blocks(F.col("apart")).alias("far"))
+    block = F.pmod(F.xxhash64("node"), F.when(F.col("apart"), F.col("far")).otherwise(F.col("near"))).cast("int")
+    each = lambda n: F.sequence(F.lit(0), F.greatest(F.col(n), F.lit(1)) - 1)
+    part = lambda left, right: F.struct(left.alias("left"), right.alias("right"))
+    others = F.transform(F.filter(each("far"), lambda q: q != F.col("block")), lambda q: part(-1 - F.least(q, "block"), F.greatest(q, "block")))
+    parts = F.when(F.col("apart"), F.concat(F.transform(each("near"), lambda p: part(p, F.col("block"))), others))
+    if not complete:
+        parts = parts.when(F.col("node") == F.col("hub"), F.transform(each("near"), lambda p: part(p, F.lit(0))))
+    parts = parts.otherwise(F.transform(each("far"), lambda q: part(F.col("block"), q)))
+    return known.join(sizes, "hub").withColumn("block", block).select("hub", "node", "group", F.inline(parts))
+
+
+def _tile_links(members: DataFrame, texts: DataFrame, complete: bool) -> DataFrame:
+    """Links within each tile of ``members(hub, node, group)``: those with the hub
+    at least, or with ``complete`` enough to connect all linked documents."""
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*[batch.column(c).to_pylist() for c in ("hub", "part", "node", "group")], text_column(batch, "text"), strict=True))
+        rows = (row for batch in batches for row in zip(*[batch.column(c).to_pylist() for c in ("hub", "left", "right", "node", "group")], text_column(batch, "text"), strict=True))
         found = []
-        for (hub, _), tile in groupby(rows, key=lambda r: r[:2]):
-            by_node = {node: (group, text) for _, _, node, group, text in tile}
+        for (hub, *_), tile in groupby(rows, key=lambda r: r[:3]):
+            by_node = {node: (group, text) for _, _, _, node, group, text in tile}
             nodes = sorted(by_node, key=lambda n: (n != hub, n))
             found += links_in_tile(nodes, [by_node[n][0] for n in nodes], [shingle_set(by_node[n][1]) for n in nodes])
             if len(found) > 10_000:
@@ -155,7 +169,8 @@ def _tile_links(members: DataFrame, texts: DataFrame, complete: bool) -> DataFra
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["a", "b"])
 
-    return dealt.join(texts, "node").repartition("hub", "part").sortWithinPartitions("hub", "part").mapInArrow(tiles, "a bigint, b bigint")
+    part = ("hub", "left", "right")
+    return _dealt(members, complete).join(texts, "node").repartition(*part).sortWithinPartitions(*part).mapInArrow(tiles, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -72,6 +72,18 @@ def test_large_tiles_are_split_without_loss(spark, monkeypatch):
     assert sorted(map(tuple, got)) == sorted(plain_classes(rows))
 
 
+def test_unconnected_documents_of_a_tile_meet_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "TILE_ROWS", 20)
+    group = {n: 0 if n < 60 else n for n in range(200)}
+    members = spark.createDataFrame([(0, n, g) for n, g in group.items()], "hub bigint, node bigint, group bigint")
+    parts = {}
+    for r in similarity_join._dealt(members, complete=True).collect():
+        parts.setdefault((r.left, r.right), []).append(r.node)
+    assert max(map(len, parts.values())) <= 50
+    met = {(a, b) for part in parts.values() for a in part for b in part}
+    assert all((a, b) in met for a in group for b in group if group[a] != group[b])
+
+
 def test_count_tree_bound_misses_nothing():
     r = random.Random(1)
     sets = [similarity_join.shingle_set(" ".join(r.choice("abcdef") * r.randint(1, 2) for _ in range(r.randint(1, 60))).encode()) for _ in range(120)]
