@@ -6,11 +6,13 @@ Each function takes a session and a folder and returns one row per document of
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import credentials, decontamination, language, licenses, line_dedup, packing, personal_data, quality, similarity_join, token_codes
-from stockpulse.llm.storage import new_folder
+from stockpulse.llm import credentials, decontamination, language, licenses, line_dedup, packing, personal_data, quality, similarity_join, token_codes, vector_codes
+from stockpulse.llm.storage import new_folder, stored
 from stockpulse.sources.tables import read_table
 
 
@@ -102,3 +104,14 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     found = licenses.find_licences(docs, licenses.train_licence_model(docs))
     return found.select("doc_id", F.array_join(F.array_distinct("notices.family"), ",").alias("licences"), F.size("notices").alias("n_notices"), "notices")
+
+
+def vector_codes_and_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compressed code of every vector with its error, the summed error of its
+    label, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+    codes = stored(codes, "vector-codes")
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
