@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import credentials, decontamination, language, licenses, line_dedup, packing, personal_data, quality, similarity_join, token_codes, vector_codes
+from stockpulse.llm import credentials, decontamination, language, licenses, line_dedup, packing, personal_data, quality, similarity_join, token_codes, vector_codes, warc
 from stockpulse.llm.storage import new_folder, stored
 from stockpulse.sources.tables import read_table
 
@@ -115,3 +115,16 @@ def vector_codes_and_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
     return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
         F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, and list the records read back from them."""
+    path = new_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    page = lambda name: F.regexp_extract(F.col("headers")[name], "^<urn:page:(.*)>$", 1).try_cast("bigint")
+    kind, revisit = F.col("headers")["WARC-Type"], F.col("headers")["WARC-Type"] == "revisit"
+    return warc.read_archives(spark, path).filter("problem IS NULL").select(
+        page("WARC-Record-ID").alias("page_id"),
+        F.when(revisit, F.col("http")["Content-Length"].cast("bigint")).otherwise(F.octet_length("payload")).alias("payload_bytes"),
+        F.when(revisit, F.substring_index(F.col("headers")["WARC-Payload-Digest"], ":", -1)).otherwise(F.sha1("payload")).alias("payload_digest"),
+        kind.alias("record_type"), page("WARC-Refers-To").alias("refers_to"))
