@@ -30,6 +30,8 @@ LEAST_SHARE, MOST_SHARE = 30, 90
 #: Bits of each component that place a vector on the curve.
 CURVE_BITS = 4
 BLOCK_ROWS = 2048
+#: Rows that one task compares with a tile, at least; it keeps the best rows over all of them.
+DEAL_ROWS = 8192
 #: Queries that travel together, and scores computed at once.
 TILE_QUERIES = 4096
 _SCORES = 1 << 21
@@ -197,7 +199,9 @@ def best_rows(queries: DataFrame, blocks: DataFrame, width: int, k: int, same_la
         yield _found(asked, best)
 
     # each task keeps the best rows of one tile over all blocks that it is dealt
-    deal = F.pmod(F.xxhash64("block"), F.lit(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    rows = blocks.agg(F.sum(F.size("ids"))).first()[0] or 0
+    tasks = min(1 + rows // DEAL_ROWS, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    deal = F.pmod(F.xxhash64("block"), F.lit(tasks))
     read = _readings(queries, blocks, width).join(blocks.select("block", "ids", "labels", "vectors"), "block")
     dealt = read.repartition("tile", deal).sortWithinPartitions("tile").select("tile", "queries", "ids", "labels", "vectors")
     found = dealt.mapInArrow(search, "anchor bigint, positive bigint, positive_score bigint, id bigint, score bigint")
