@@ -4,17 +4,25 @@ A record is parsed once with ``try_parse_json``.  The top-level keys a job
 reads are then pulled out in one step as a struct of VARIANT fields
 (``fields``), and each field is read with a type check, so that a string
 ``"12.5"`` or ``true`` is not silently cast to a number and a number is not
-read as text.  Keys match exactly and case-sensitively.
+read as text.  Keys match exactly and case-sensitively.  An object may repeat a
+key, as JSON allows; its last value counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
+def accept_repeated_keys(spark: SparkSession | None) -> None:
+    """Lets the session's JSON parser read objects that repeat a key.  The parser
+    takes this from the session when a query is planned."""
+    if spark is not None:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _path(key: str) -> str:
     escaped = key.replace("\\", "\\\\").replace("'", "\\'")
     return f"$['{escaped}']"
@@ -25,6 +33,7 @@ def parse_document(text: Column) -> Column:
 
     The parser stops after the first value, so text that follows it would go
     unnoticed.  Inside brackets it makes the array invalid or longer."""
+    accept_repeated_keys(SparkSession.getActiveSession())
     values = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
     one = F.filter(values, lambda v: F.try_variant_get(v, "$[1]", "variant").isNull())
     return F.try_variant_get(F.get(one, 0), "$[0]", "variant")

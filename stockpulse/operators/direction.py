@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from stockpulse.operators.prices import daily_returns
 
 
+ADVICE_SCHEMA = ("stock_name string, date bigint, prob_up double, advice string, heldout_accuracy double, "
+                 "baseline_accuracy double, heldout_rows bigint")
+
+
 def direction_features(history: DataFrame, lags: int = 5) -> DataFrame:
     """``stock_name, pos, date, r0..r{lags-1}, label``: lagged daily returns
     of each usable entry and whether the next newer return is positive
@@ -41,10 +45,13 @@ def direction_features(history: DataFrame, lags: int = 5) -> DataFrame:
 def next_day_direction(history: DataFrame, lags: int = 5, train_fraction: float = 0.8,
                        reg_param: float = 0.01) -> DataFrame:
     """Probability that each stock's next close is up, with the advice
-    (``buy`` above one half, else ``sell``) and the model's held-out accuracy."""
+    (``buy`` above one half, else ``sell``) and the model's held-out accuracy.
+    Without any labelled entry there is no advice."""
     feats = direction_features(history, lags).cache()
     labelled = feats.where(F.col("label").isNotNull())
     cutoff = labelled.agg(F.percentile_approx("date", train_fraction)).first()[0]
+    if cutoff is None:
+        return history.sparkSession.createDataFrame([], ADVICE_SCHEMA)
     assembler = VectorAssembler(inputCols=[f"r{i}" for i in range(lags)], outputCol="features")
     train = assembler.transform(labelled.where(F.col("date") <= F.lit(cutoff)))
     test = assembler.transform(labelled.where(F.col("date") > F.lit(cutoff)))

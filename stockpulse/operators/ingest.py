@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockpulse.functions.json import as_double, as_int, as_string, is_number_type, parse_document, value_type, variant_fields
+from stockpulse.functions.json import accept_repeated_keys, as_double, as_int, as_string, is_number_type, parse_document, value_type, variant_fields
 from stockpulse.schemas import CALL_COLUMNS, HEADER_KEYS, TRADE_COLUMNS, TRADE_COLUMN_NAMES, CALL_COLUMN_NAMES
 from pyspark.sql import types as T
 
@@ -46,6 +46,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Adds ``text`` (UTF-8 decoded value), ``doc`` (parsed VARIANT, null
     when the text is not valid JSON) and ``fields`` (the event keys as a
     struct of VARIANT values, null unless the document is an object)."""
+    accept_repeated_keys(records.sparkSession)
     text = F.col("value").cast("string")
     return (records.withColumn("text", text).withColumn("doc", parse_document(F.col("text")))
             .withColumn("fields", variant_fields(F.col("doc"), EVENT_KEYS)))

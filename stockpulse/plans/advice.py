@@ -26,7 +26,7 @@ def clean_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaning.clean_trades(tables.trade_log(spark, data_dir), tables.quote_payloads(spark, data_dir))
     folder = new_work_dir(spark, "clean-trades")
     cleaning.write_clean_trades(cleaned, folder)
-    return spark.read.parquet(folder).select(*cleaned.columns)
+    return spark.read.schema(cleaned.schema).parquet(folder).select(*cleaned.columns)
 
 
 BACKTEST_TOP_STOCKS_SQL = f"""

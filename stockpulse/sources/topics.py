@@ -8,6 +8,7 @@ the same columns, so every ingest rule runs unchanged on either.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +49,13 @@ def _split_file_path(spark: SparkSession, path: str):
     """(folder, file name) for a dataset that is a single file, else (path, None).
 
     A file stream source watches a folder; a single file is read by watching
-    its folder with a file-name filter.  Spark itself tells what the path is,
-    so this works for every storage that it can read.
+    its folder with a file-name filter.  Spark itself lists the files, so this
+    works for every storage that it can read, and for files without records.
     """
     path = path.rstrip("/")
     folder, _, name = path.rpartition("/")
-    first = spark.read.schema(RECORD_SCHEMA).parquet(path).select("_metadata.file_path").first()
-    if first and first[0].split("/")[-2:] == path.split("/")[-2:]:
+    files = spark.read.schema(RECORD_SCHEMA).parquet(path).inputFiles()
+    if files and unquote(files[0]).split("/")[-2:] == path.split("/")[-2:]:
         return folder, name
     return path, None
 

@@ -24,6 +24,8 @@ CASES = [
     ('{"event_type":"buy_A","price":1.5,"quantity":3000000000}', "drop", "keep"),
     ('{"price":2}', "no_event_type", "keep"),
     ('{"event_type":7,"price":2}', "no_event_type", "keep"),
+    ('{"event_type":"other","event_type":"check_stock_A","price":0,"price":2}', "keep", "keep"),
+    ('{"event_type":"check_stock_A","x":{"a":1,"a":2}}', "keep", "drop"),
     ("not json", "malformed", "malformed"),
     ("{'price':2}", "malformed", "malformed"),
     ('{"price": 2', "malformed", "malformed"),
