@@ -1,12 +1,14 @@
-"""Catalog jobs: register the landed event tables and query them with SQL."""
+"""Catalog jobs: register, compact and query the landed event tables."""
 
 from __future__ import annotations
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockpulse.sources import catalog, tables
+from stockpulse.session import new_work_dir
+from stockpulse.sources import catalog, compaction, tables
 
 # Interest against action: lookups and trades of each stock per week.
 DEFAULT_ADHOC_SQL = """
@@ -64,3 +66,23 @@ counts AS (SELECT 'stock_call' AS table_name, COUNT(*) AS row_count FROM call_lo
 SELECT cols.table_name, CAST(position AS INTEGER) AS position, column_name, data_type, row_count
 FROM cols JOIN counts USING (table_name)
 """
+
+
+def compact_event_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rewrites both landed event tables by day into few files: one row per table
+    and day.  ``target`` keeps the compacted tables; a new folder by default."""
+    target = target or new_work_dir(spark, "event-tables")
+    compacted = []
+    for name, table, kind in ((catalog.CALL_TABLE, tables.CALL_LOG, "call"), (catalog.TRADE_TABLE, tables.TRADE_LOG, "trade")):
+        days = compaction.compact_event_table(spark, tables.table_path(data_dir, table), kind, f"{target}/{name}")
+        compacted.append(days.select(F.lit(name).alias("table_name"), "event_day", "rows", "files"))
+    return reduce(DataFrame.unionByName, compacted)
+
+
+COMPACT_EVENT_TABLES_SQL = """
+WITH e AS (SELECT 'stock_call' AS table_name, query_timestamp AS ms FROM call_log
+           UNION ALL SELECT 'stock_operation', transaction_timestamp FROM trade_log)
+SELECT table_name, CAST(make_timestamp(CAST(floor(ms / 86400000) AS BIGINT) * 86400000000) AS DATE) AS event_day,
+       count(*) AS rows, 1 AS files
+FROM e GROUP BY ALL
+"""

@@ -10,7 +10,7 @@ import importlib
 import inspect
 from collections.abc import Callable
 
-PLAN_MODULES = ["reports", "activity", "requests", "prices", "topics", "quality", "advice", "approx", "catalog", "streams"]
+PLAN_MODULES = ["reports", "activity", "requests", "prices", "topics", "quality", "advice", "holdings", "approx", "catalog", "streams"]
 
 
 def jobs() -> dict[str, Callable]:
