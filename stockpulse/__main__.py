@@ -6,6 +6,7 @@
     python -m stockpulse ingest trade --source broker:9092 --topic stock_operation \\
         --table /data/trades --quarantine /data/rejected --checkpoint /data/progress
     python -m stockpulse ingest-all --kafka broker:9092 --folder /data/landed
+    python -m stockpulse compact trade --table /data/landed/stock_operation --folder /data/days/stock_operation
 
 With ``spark-submit``, pass this file and the same arguments.  ``--param
 name=value`` sets a job parameter (numbers are converted).  Without
@@ -43,15 +44,24 @@ def _ingest(args: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(args: argparse.Namespace) -> int:
+    from stockpulse.sources.compaction import compact_event_table
+
+    spark = SparkSession.builder.appName(f"stockpulse-compact-{args.kind}").getOrCreate()
+    compact_event_table(spark, args.table, args.kind, args.folder).orderBy("event_day").show(1000, truncate=False)
+    return 0
+
+
 def _ingest_all(args: argparse.Namespace) -> int:
     from stockpulse.sources.topics import KafkaTopic
     from stockpulse.streaming import LIVE_TRIGGER, ONCE_TRIGGER
     from stockpulse.streaming.ingest import await_all
-    from stockpulse.streaming.live import KINDS, start_live_ingest
+    from stockpulse.streaming.live import KINDS, register_tables, start_live_ingest
 
     spark = SparkSession.builder.appName("stockpulse-ingest").getOrCreate()
     sources = {topic: KafkaTopic(args.kafka, topic) if args.kafka else f"{args.records}/{topic}" for topic in KINDS}
     limit = {"max_offsets_per_trigger" if args.kafka else "max_files_per_trigger": args.batch_size}
+    register_tables(spark, args.folder)
     await_all(start_live_ingest(spark, sources, args.folder, ONCE_TRIGGER if args.once else LIVE_TRIGGER, **limit))
     return 0
 
@@ -84,7 +94,13 @@ def main(argv: list[str] | None = None) -> int:
     both.add_argument("--folder", required=True, help="folder for event tables, rejected records, counts and progress")
     both.add_argument("--batch-size", type=int, help="most Kafka records, or files, in one batch")
     both.add_argument("--once", action="store_true", help="stop when everything present is landed")
+    compact = sub.add_parser("compact", help="gather a landed event table's small files into few per day")
+    compact.add_argument("kind", choices=["call", "trade"])
+    compact.add_argument("--table", required=True, help="folder of the landed event table")
+    compact.add_argument("--folder", required=True, help="folder of the compacted table")
     args = parser.parse_args(argv)
+    if args.command == "compact":
+        return _compact(args)
     if args.command == "ingest-all":
         return _ingest_all(args)
     if args.command == "ingest":

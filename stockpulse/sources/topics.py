@@ -36,6 +36,23 @@ class KafkaTopic:
         return opts
 
 
+@dataclass(frozen=True)
+class PublishedTopic:
+    """One topic of a folder that events are published to (see ``sources.sinks``).
+
+    Its records have no partition, offset or broker time.  Reading goes through
+    the publisher's commit log, so events of an unfinished batch don't count."""
+
+    folder: str
+    topic: str
+
+    def records(self, reader) -> DataFrame:
+        lines = reader.format("text").schema("value string, topic string").load(self.folder)
+        none = lambda dtype: F.lit(None).cast(dtype)
+        return lines.where(F.col("topic") == self.topic).select(
+            none("int").alias("partition"), none("long").alias("offset"), none("timestamp").alias("broker_ts"), F.col("value").cast("binary").alias("value"))
+
+
 def _kafka_records(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("partition").cast("int").alias("partition"),
@@ -45,7 +62,7 @@ def _kafka_records(df: DataFrame) -> DataFrame:
     )
 
 
-def _split_file_path(spark: SparkSession, path: str):
+def _split_file_path(spark: SparkSession, path: str, schema):
     """(folder, file name) for a dataset that is a single file, else (path, None).
 
     A file stream source watches a folder; a single file is read by watching
@@ -54,7 +71,7 @@ def _split_file_path(spark: SparkSession, path: str):
     """
     path = path.rstrip("/")
     folder, _, name = path.rpartition("/")
-    files = spark.read.schema(RECORD_SCHEMA).parquet(path).inputFiles()
+    files = spark.read.schema(schema).parquet(path).inputFiles()
     if files and unquote(files[0]).split("/")[-2:] == path.split("/")[-2:]:
         return folder, name
     return path, None
@@ -65,9 +82,22 @@ def read_topic(spark: SparkSession, source) -> DataFrame:
     if isinstance(source, KafkaTopic):
         df = spark.read.format("kafka").options(**source.reader_options(streaming=False)).load()
         return _kafka_records(df)
+    if isinstance(source, PublishedTopic):
+        return source.records(spark.read)
     return spark.read.schema(RECORD_SCHEMA).parquet(source)
 
 
+def read_parquet_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file, or a growing folder of them, as a stream from its first row."""
+    folder, name = _split_file_path(spark, path, schema)
+    reader = spark.readStream.schema(schema).format("parquet")
+    if name is not None:
+        reader = reader.option("pathGlobFilter", name)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder)
+
+
 def read_topic_stream(spark: SparkSession, source, max_files_per_trigger: int | None = None,
                       max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Unbounded read of a topic from its earliest record.
@@ -80,13 +110,10 @@ def read_topic_stream(spark: SparkSession, source, max_files_per_trigger: int |
         if max_offsets_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
         return _kafka_records(spark.readStream.format("kafka").options(**opts).load())
-    folder, name = _split_file_path(spark, source)
-    reader = spark.readStream.schema(RECORD_SCHEMA).format("parquet")
-    if name is not None:
-        reader = reader.option("pathGlobFilter", name)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    if isinstance(source, PublishedTopic):
+        reader = spark.readStream
+        return source.records(reader.option("maxFilesPerTrigger", str(max_files_per_trigger)) if max_files_per_trigger else reader)
+    return read_parquet_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger)
 
 
 def decode_records(records: DataFrame) -> DataFrame:

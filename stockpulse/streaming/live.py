@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockpulse.operators import ingest
 from stockpulse.schemas import CALL_TOPIC, TRADE_TOPIC
+from stockpulse.sources import catalog
 from stockpulse.sources.topics import read_topic_stream
 from stockpulse.streaming import LIVE_TRIGGER
 from stockpulse.streaming.aggregates import write_epoch
@@ -51,6 +52,13 @@ def start_live_ingest(spark: SparkSession, sources: dict, folder: str, trigger:
     return queries
 
 
+def register_tables(spark: SparkSession, folder: str) -> None:
+    """Registers the event table of every topic below ``folder``, landed rows or not.
+    Once registered, a table only needs a refresh to show what has landed since."""
+    for topic, kind in KINDS.items():
+        catalog.register_event_table(spark, topic, f"{folder}/{topic}", kind)
+
+
 def read_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Records of each topic and partition so far: landed, rejected or dropped."""
     counts = spark.read.schema(ACCOUNT_SCHEMA).parquet(f"{folder}/accounts")
