@@ -8,28 +8,39 @@ from pyspark.sql import functions as F
 from stockpulse.llm.storage import stored
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``root`` (smallest node of its component) for every node of ``links(a, b)``.
+def tree_roots(parents: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of its tree for every row of ``parents(node, parent)``.
 
-    Alternates two steps until nothing changes: every node hangs its larger
-    neighbours, then its smaller ones, under the smallest node it knows.  The
-    number of rounds grows with the logarithm of the longest path.
+    A node has one parent at most, with a smaller number.  Each round replaces
+    every parent by its own parent, so paths shrink by half.
     """
+    trees = stored(parents.select("node", F.col("parent").alias("root")), "trees")
+    while True:
+        above = trees.select(F.col("node").alias("root"), F.col("root").alias("above"))
+        longer = trees.join(above, "root").limit(1).count()
+        if not longer:
+            return trees
+        trees = stored(trees.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root")), "trees")
 
-    def hang(pairs: DataFrame) -> DataFrame:
-        """``pairs(node, near)``: each near node, and the node itself, under the smallest of them."""
-        least = pairs.groupBy("node").agg(F.least(F.col("node"), F.min("near")).alias("root"))
-        both = pairs.select("node", "near").join(least, "node")
-        return both.select(F.col("near").alias("node"), "root").union(least).filter("node <> root").distinct()
 
-    edges = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "components")
-    shape = None
-    while True:
-        either = edges.select("node", F.col("root").alias("near")).union(edges.select(F.col("root").alias("node"), F.col("node").alias("near")))
-        least = either.groupBy("node").agg(F.min("near").alias("near")).select("node", F.least("node", "near").alias("root"))
-        larger = either.filter("near > node").join(least, "node").select(F.col("near").alias("node"), "root")
-        edges = stored(hang(larger.union(least.filter("node <> root")).distinct().select("node", F.col("root").alias("near"))), "components")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if now == shape:
-            return edges.union(edges.select(F.col("root").alias("node"), "root").distinct())
-        shape = now
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root`` (smallest node of its component) for every node of
+    ``links(a, b)`` that isn't the root itself.
+
+    Every node hangs under its smallest neighbour if that is smaller than itself.
+    The trees become single nodes, until no link between two of them is left.
+    """
+    known, open_links = None, stored(links.select("a", "b").filter("a <> b").distinct(), "component-links")
+    while not open_links.isEmpty():
+        either = open_links.union(open_links.select("b", "a"))
+        parents = either.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")).filter("parent < node")
+        trees = tree_roots(parents)
+        for end in ("a", "b"):
+            open_links = open_links.join(trees.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+        open_links = stored(open_links.select("a", "b").filter("a <> b").distinct(), "component-links")
+        if known is not None:
+            higher = trees.select(F.col("node").alias("root"), F.col("root").alias("higher"))
+            # those whose root hangs under another now, and those that were roots themselves
+            trees = known.join(higher, "root", "left").select("node", F.coalesce("higher", "root").alias("root")).union(trees)
+        known = trees
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).limit(0) if known is None else known

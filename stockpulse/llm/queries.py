@@ -42,7 +42,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
-    return similarity_join.near_duplicates(_documents(spark, data_dir)).drop("key")
+    return similarity_join.near_duplicates(_documents(spark, data_dir)).drop("key", "first_key")
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,12 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.withColumn("_key", row_key()).join(keys.select(F.col("key").alias("_key")), "_key", "left_anti").select(*docs.columns)
 
 
+def once(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs``, but of those whose key is in ``keys.key`` only one for each key."""
+    repeated = docs.withColumn("_key", row_key()).join(keys.select(F.col("key").alias("_key")), "_key", "left_semi")
+    return without(docs, keys).unionByName(repeated.dropDuplicates(["_key"]).select(*docs.columns))
+
+
 def about(df: DataFrame, n: int, seed: int = 7) -> DataFrame:
     """About ``n`` random rows; all of them if there are no more.  Each copy of a
     repeated row is drawn by itself, so no group of copies floods the sample."""

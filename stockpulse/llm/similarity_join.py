@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpulse.llm.components import connected_components
+from stockpulse.llm.components import connected_components, tree_roots
 from stockpulse.llm.rows import row_key
 from stockpulse.llm.storage import stored
-from stockpulse.llm.texts import mix, shingle_hashes, slices, text_column, word_hashes
+from stockpulse.llm.texts import mix, shingle_hashes, slices, text_column, words_of_texts
 
 SHINGLE_WORDS = 5
 #: Linked: 100 * shared >= 80 * all shingles, which is 9 * shared >= 4 * (size + other size).
@@ -35,9 +35,16 @@ FAN_OUT = 16
 TILE_ROWS = 2000
 
 
-def shingle_set(text: bytes | None) -> np.ndarray:
-    """Sorted distinct hashes of a text's shingles."""
-    return np.unique(shingle_hashes(word_hashes(text or b"", lower=True), SHINGLE_WORDS))
+def shingle_sets(texts: list[bytes | None]) -> list[np.ndarray]:
+    """Sorted distinct hashes of each text's shingles."""
+    found = []
+    for words, firsts in words_of_texts(texts, lower=True):
+        # runs that reach into the next text are computed too, but never used
+        shingles = shingle_hashes(words, SHINGLE_WORDS)
+        for start, end in zip(firsts, firsts[1:]):
+            own = np.sort(shingles[start : end - SHINGLE_WORDS + 1] if end - start >= SHINGLE_WORDS else shingle_hashes(words[start:end], SHINGLE_WORDS))
+            found.append(own[np.append(True, own[1:] != own[:-1])] if len(own) else own)
+    return found
 
 
 def linked(a: np.ndarray, b: np.ndarray) -> bool:
@@ -78,13 +85,22 @@ def tile_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 class CountTree:
-    """An R-tree of group counts, packed by set size."""
+    """An R-tree of group counts, packed by set size.
+
+    Only shingles that two sets of the tree hold are counted, as no others can be
+    shared.  So texts that have no more than a long template in common lie far apart.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
-        self.points = np.stack([np.bincount((s >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS) for s in sets]).astype(np.int32)
-        sizes = self.points.sum(1)
-        self.order = np.lexsort((*self.points.T[:4], sizes))
-        highest, least = self.points[self.order], sizes[self.order]
+        self.sizes = np.array([len(s) for s in sets])
+        shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
+        order = np.argsort(shingles)
+        same = shingles[order[1:]] == shingles[order[:-1]]
+        held = order[np.append(same, False) | np.append(False, same)]
+        counts = np.bincount(owners[held] * GROUPS + (shingles[held] >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=len(sets) * GROUPS)
+        self.points = counts.reshape(len(sets), GROUPS).astype(np.int32)
+        self.order = np.lexsort((*self.points.T[:4], self.sizes))
+        highest, least = self.points[self.order], self.sizes[self.order]
         self.levels = [(highest, least)]
         while len(highest) > FAN_OUT:
             starts = np.arange(0, len(highest), FAN_OUT)
@@ -92,26 +108,29 @@ class CountTree:
             self.levels.append((highest, least))
 
     def near(self, i: int) -> np.ndarray:
-        """Points that may be linked with point ``i``: no branch is left out whose
-        largest counts allow enough shared shingles."""
-        point = self.points[i]
-        size = point.sum()
+        """Points that may be linked with point ``i``, itself included: no branch is left
+        out whose largest counts allow enough shared shingles."""
+        point, size = self.points[i], self.sizes[i]
         at = np.arange(len(self.levels[-1][0]))
         for depth, (highest, least) in enumerate(reversed(self.levels)):
             at = at[9 * np.minimum(highest[at], point).sum(1) >= 4 * (size + least[at])]
             if depth < len(self.levels) - 1:
                 at = (at[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
                 at = at[at < len(self.levels[len(self.levels) - depth - 2][0])]
-        return self.order[at]
+        return np.union1d(self.order[at], i)
 
 
-def links_in_tile(nodes: list[int], groups: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Enough links to connect all linked documents of a tile.
+def links_in_tile(groups: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Which groups of a tile its links connect: each such group with the first one
+    of its class.
 
     ``groups`` tells which documents are known to be connected.  The first
     document is asked for its links first; those that it reaches need no
     further comparison with each other.
     """
+    first = {}
+    for i, g in enumerate(groups):
+        first.setdefault(g, i)
     root = {g: g for g in groups}
 
     def find(g: int) -> int:
@@ -119,15 +138,15 @@ def links_in_tile(nodes: list[int], groups: list[int], sets: list[np.ndarray]) -
             root[g] = g = root[root[g]]
         return g
 
-    tree, found = CountTree(sets), []
-    for i in range(len(nodes)):
+    tree = CountTree(sets)
+    for i in range(len(groups)):
         if i and find(groups[i]) == find(groups[0]):
             continue
         for j in tree.near(i):
-            if find(groups[i]) != find(groups[j]) and linked(sets[i], sets[j]):
-                root[find(groups[j])] = find(groups[i])
-                found.append((nodes[i], nodes[j]))
-    return found
+            one, other = sorted((find(groups[i]), find(groups[j])), key=first.__getitem__)
+            if one != other and linked(sets[i], sets[j]):
+                root[other] = one
+    return [(g, find(g)) for g in first if find(g) != g]
 
 
 def _dealt(members: DataFrame, complete: bool) -> DataFrame:
@@ -153,8 +172,9 @@ def _dealt(members: DataFrame, complete: bool) -> DataFrame:
 
 
 def _tile_links(members: DataFrame, texts: DataFrame, complete: bool) -> DataFrame:
-    """Links within each tile of ``members(hub, node, group)``: those with the hub
-    at least, or with ``complete`` enough to connect all linked documents."""
+    """Groups that links within a tile of ``members(hub, node, group)`` connect, as
+    ``a`` and the first one of its class, ``b``: all that link with the hub at
+    least, or with ``complete`` all that are linked."""
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*[batch.column(c).to_pylist() for c in ("hub", "left", "right", "node", "group")], text_column(batch, "text"), strict=True))
@@ -162,7 +182,7 @@ def _tile_links(members: DataFrame, texts: DataFrame, complete: bool) -> DataFra
         for (hub, *_), tile in groupby(rows, key=lambda r: r[:3]):
             by_node = {node: (group, text) for _, _, _, node, group, text in tile}
             nodes = sorted(by_node, key=lambda n: (n != hub, n))
-            found += links_in_tile(nodes, [by_node[n][0] for n in nodes], [shingle_set(by_node[n][1]) for n in nodes])
+            found += links_in_tile([by_node[n][0] for n in nodes], shingle_sets([by_node[n][1] for n in nodes]))
             if len(found) > 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["a", "b"])
                 found = []
@@ -177,7 +197,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """The class of near-duplicates that every document belongs to.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (smallest id reachable
-    by links, the document's own included) and ``key`` (see ``rows.row_key``).
+    by links, the document's own included), ``key`` (see ``rows.row_key``) and
+    ``first_key`` (that of the class's first document; those without an id come last).
     Texts without words, null ones included, have no shingles and no links.
     Rows that repeat, or share an id, are documents of their own; null ids
     count only if a class has no other.  An empty table gives no rows; other
@@ -187,7 +208,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sets = [shingle_set(t) for t in text_column(batch, "text")]
+            sets = shingle_sets(text_column(batch, "text"))
             prints = [b"".join(mix(s + np.uint64(seed)).sum(dtype=np.uint64).tobytes() for seed in (1, 2)) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(prints, pa.binary()), pa.array([tile_keys(s).view(np.int64) for s in sets], pa.list_(pa.int64()))],
@@ -196,7 +217,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     signed = stored(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(sign, "doc_id bigint, text_hash bigint, n_shingles bigint, print binary, keys array<bigint>"), "shingle-keys")
     # documents with equal sets are one node from here on
-    nodes = signed.filter("print IS NOT NULL").groupBy("print").agg(F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_hash")).alias("one"), F.any_value("keys").alias("keys"))
+    nodes = signed.filter("print IS NOT NULL").groupBy("print").agg(F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_hash")).alias("one"), F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), "text_hash")).alias("first"), F.any_value("keys").alias("keys"))
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
     held = nodes.select("node", F.explode("keys").alias("tile"))
     shared = held.groupBy("tile").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last").select("tile", "hub")
@@ -208,20 +229,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # first each document with the hub that it shares most tiles with, which connects most copies
     most = held.groupBy("node", "hub").agg(F.count(F.lit(1)).alias("n")).groupBy("node").agg(F.max_by("hub", F.struct("n", -F.col("hub"))).alias("hub"))
-    first = most.union(most.select(F.col("hub").alias("node"), "hub")).distinct().withColumn("group", F.col("node"))
-    links = stored(_tile_links(first, meeting, complete=False), "links")
-    known = connected_components(links)
+    most = stored(most, "hubs")
+    first = stored(most.union(most.select(F.col("hub").alias("node"), "hub")).distinct().withColumn("group", F.col("node")), "first-tiles")
+    known = tree_roots(_tile_links(first, meeting, complete=False).toDF("node", "parent"))
 
     # then all tiles that still hold documents of different classes
     grouped = held.join(known, "node", "left").select("tile", "hub", "node", F.coalesce("root", "node").alias("group"))
     open_tiles = grouped.groupBy("tile").agg(F.min("group").alias("a"), F.max("group").alias("b")).filter("a < b").select("tile")
     rest = stored(grouped.join(open_tiles, "tile", "left_semi").select("hub", "node", "group").distinct(), "open-tiles")
-    more = stored(_tile_links(rest, meeting, complete=True), "links")
-    roots = connected_components(links.union(more))
+    joined = connected_components(_tile_links(rest, meeting, complete=True)).select(F.col("node").alias("group"), F.col("root").alias("class"))
 
-    classes = nodes.select("print", "node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = classes.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    grouped = nodes.select("print", "node", "least_id", "first").join(known, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    classes = grouped.join(joined, "group", "left").select("print", "least_id", "first", F.coalesce("class", "group").alias("root"))
+    least = classes.groupBy("root").agg(F.min("least_id").alias("component_id"), F.min("first").alias("first"))
     return (
-        signed.join(classes.join(least, "root").select("print", "component_id"), "print", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.struct(F.col("doc_id").alias("id"), "text_hash").alias("key"))
+        signed.withColumn("key", F.struct(F.col("doc_id").alias("id"), "text_hash"))
+        .join(classes.select("print", "root").join(least, "root").drop("root"), "print", "left")
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "key",
+                F.when(F.col("first").isNull(), F.col("key")).otherwise(F.struct("first.id", "first.text_hash")).alias("first_key"))
     )

@@ -70,6 +70,21 @@ def word_hashes(text: bytes, lower: bool = False) -> np.ndarray:
     return out
 
 
+def words_of_texts(texts: list[bytes | None], lower: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word hashes of many texts, several texts at once: the hashes, and where
+    each text's words start, with their total number at the end."""
+    at = 0
+    while at < len(texts):
+        end, size = at, 0
+        while end < len(texts) and (end == at or size + len(texts[end] or b"") <= _BLOCK):
+            size += len(texts[end] or b"") + 1
+            end += 1
+        joined = b"\n".join(text or b"" for text in texts[at:end])
+        offsets = np.cumsum([0, *(len(text or b"") + 1 for text in texts[at:end])])
+        yield word_hashes(joined, lower), np.searchsorted(word_bounds(np.frombuffer(joined, np.uint8))[0], offsets)
+        at = end
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A hash of every run of ``size`` words; of the whole text if it has fewer; none without words."""
     size = min(size, len(words))

@@ -86,7 +86,7 @@ def test_unconnected_documents_of_a_tile_meet_in_small_parts(spark, monkeypatch)
 
 def test_count_tree_bound_misses_nothing():
     r = random.Random(1)
-    sets = [similarity_join.shingle_set(" ".join(r.choice("abcdef") * r.randint(1, 2) for _ in range(r.randint(1, 60))).encode()) for _ in range(120)]
+    sets = similarity_join.shingle_sets([" ".join(r.choice("abcdef") * r.randint(1, 2) for _ in range(r.randint(1, 60))).encode() for _ in range(120)])
     tree = similarity_join.CountTree(sets)
     for i, a in enumerate(sets):
         near = set(tree.near(i).tolist())
