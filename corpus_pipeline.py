@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm import decontamination, line_dedup, packing, quality, similarity_join
-from stockpulse.llm.rows import without
+from stockpulse.llm.rows import once, without
 from stockpulse.llm.storage import stored
 from stockpulse.sources.tables import read_table
 
@@ -32,9 +32,15 @@ def delete_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near-duplicates."""
-    copies = similarity_join.near_duplicates(docs).filter("doc_id <> component_id")
-    return without(docs, copies.select("key").distinct())
+    """One document of each class of near-duplicates, that with the smallest id.
+
+    Rows that repeat an id and a text count as one document, texts without words
+    included; documents without an id stay only if their class has no other.
+    """
+    classes = stored(similarity_join.near_duplicates(docs).select("key", "first_key"), "classes")
+    chosen = without(docs, classes.filter("NOT (key <=> first_key)").select("key").distinct())
+    repeats = classes.filter("key <=> first_key").groupBy("key").count().filter("count > 1")
+    return once(chosen, repeats)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
