@@ -31,7 +31,6 @@ AMBIGUOUS_SHARE = 0.5
 _BUCKETS = 1 << 15
 _BLOCK = 1 << 18
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class LanguageModel(NamedTuple):
@@ -92,7 +91,7 @@ def fit(texts: list[bytes], languages: list[str]) -> LanguageModel:
 
 def identify(text: bytes | None, model: LanguageModel) -> tuple[str, float, bool]:
     """Language, score from 0 to 1, and whether another language fits about as well."""
-    if not text or not model.languages or not (_ASCII_LETTER.search(text) or _LETTER.search(text.decode())):
+    if not text or not model.languages or not (_ASCII_LETTER.search(text) or any(map(str.isalpha, text.decode()))):
         return UNDETERMINED, 0.0, False
     loss = np.logaddexp(0, -8 * model.codes * margins(text, model.weights)) @ model.trust / model.trust.sum()
     share = np.exp(4 * (loss.min() - loss))
@@ -102,13 +101,19 @@ def identify(text: bytes | None, model: LanguageModel) -> tuple[str, float, bool
 
 
 def train_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Fit on a sample of ``labelled`` whose size doesn't grow with it."""
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(F.col("lang").isNotNull() & F.length("text").between(1, MAX_TRAINING_CHARS))
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    """Fit on a sample of ``labelled`` whose size doesn't grow with it.
+
+    Different texts are drawn by their hash, whatever their length, order or number
+    of copies.  Each is learned from up to its first ``MAX_TRAINING_CHARS`` characters.
+    """
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("lang IS NOT NULL AND text <> ''")
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
     if not counts:
         return LanguageModel([], np.ones((0, 1)), np.zeros((_BUCKETS, 1)), np.ones(1))
     share = F.create_map(*[F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, min(1.0, per_language / n))])
-    sample = rows.filter(F.rand(7) < share[F.col("lang")]).collect()
+    chosen = rows.filter(F.pmod(F.xxhash64("hash"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    sample = chosen.groupBy("lang", "hash").agg(F.min(F.substring("text", 1, MAX_TRAINING_CHARS)).alias("text")).orderBy("lang", "hash").collect()
     return fit([r["text"].encode() for r in sample], [r["lang"] for r in sample])
 
 

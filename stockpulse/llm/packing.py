@@ -24,6 +24,8 @@ from stockpulse.llm.storage import stored
 from stockpulse.llm.texts import slices, text_column
 
 SEQUENCE_TOKENS = 2048
+#: Branches that the search for fewer sequences tries at most.
+SEARCH_STEPS = 2000
 
 
 class Filling(NamedTuple):
@@ -46,28 +48,41 @@ def _reachable(counts: np.ndarray, room: int) -> int:
     return sums
 
 
-def best_completion(counts: np.ndarray, room: int) -> tuple[int, ...]:
-    """The lengths that fill ``room`` with the least waste.
+def completions(counts: np.ndarray, room: int, waste: int) -> Iterator[tuple[int, ...]]:
+    """The undominated fillings of ``room`` that leave at most ``waste`` of it empty, fullest first.
 
-    Branches take the largest length first, which is never worse than splitting
-    it (dominance), and a branch is left as soon as the sums that it can still
-    reach waste more than the best filling (bound).
+    A filling is dominated if a piece outside it could take the place of one or
+    several of its pieces without more waste: what it replaces is easier to
+    place elsewhere.
     """
-    target = _reachable(counts, room).bit_length() - 1  # the least waste that any filling has
-    chosen: list[int] = []
-    length, left = room, counts.copy()
-    while target:
-        length = min(length, target)
-        while True:
-            if left[length]:
-                left[length] -= 1
-                if _reachable(left[: length + 1], target - length) >> (target - length) & 1:
-                    break
-                left[length] += 1
-            length -= 1
-        chosen.append(length)
-        target -= length
-    return tuple(chosen)
+
+    def exactly(target: int, length: int, left: np.ndarray, chosen: tuple[int, ...]) -> Iterator[tuple[int, ...]]:
+        if not target:
+            yield chosen
+            return
+        for n in np.flatnonzero(left[: min(length, target) + 1])[::-1].tolist():
+            left[n] -= 1
+            if _reachable(left[: n + 1], target - n) >> (target - n) & 1:
+                yield from exactly(target - n, n, left, (*chosen, n))
+            left[n] += 1
+
+    sums = _reachable(counts, room)
+    for total in range(room, max(0, room - waste) - 1, -1):
+        if sums >> total & 1:
+            for filling in exactly(total, room, counts.copy(), ()):
+                if not _dominated(filling, counts, room - total):
+                    yield filling
+
+
+def _dominated(filling: tuple[int, ...], counts: np.ndarray, waste: int) -> bool:
+    parts, several, one = Counter(filling), 0, 0  # sums of one piece and of more, as bit sets
+    for n in filling:
+        several |= (several | one) << n
+        one |= 1 << n
+    for m in np.flatnonzero(counts[: sum(filling) + waste + 1]).tolist():
+        if counts[m] > parts[m] and (several >> max(0, m - waste) & (1 << min(waste, m) + 1) - 1 or one >> max(0, m - waste) & (1 << min(waste, m)) - 1):
+            return True
+    return False
 
 
 def best_fit(counts: np.ndarray, capacity: int) -> list[Filling]:
@@ -84,39 +99,62 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[Filling]:
     return out
 
 
-def _use(left: np.ndarray, chosen: list[int]) -> Filling:
-    """Take a filling as often as the counts allow."""
+def _use(left: np.ndarray, chosen: list[int], most: int | None = None) -> Filling:
+    """Take a filling as often as the counts allow, or ``most`` times."""
     need = Counter(chosen)
-    times = min(int(left[n]) // k for n, k in need.items())
+    times = min([int(left[n]) // k for n, k in need.items()] + ([] if most is None else [most]))
     for n, k in need.items():
         left[n] -= k * times
     return Filling(tuple(chosen), times)
 
 
-def plan_fillings(counts: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> list[Filling]:
+def plan_fillings(counts: np.ndarray, capacity: int = SEQUENCE_TOKENS, steps: int = SEARCH_STEPS) -> list[Filling]:
     """Fillings for ``counts[n]`` pieces of n tokens, in as few sequences as found.
 
-    Bin completion: the largest piece left gets the completion that wastes
-    least.  Best-fit decreasing is the solution to beat; the search stops when
-    the waste so far means that it can't.
+    Bin completion by branch and bound: the branches are the undominated fillings
+    around the largest piece left, each taken as often as possible or once.  A
+    branch is left when its waste means that it can't beat the best packing so
+    far, which is best-fit decreasing at first.  The search ends when no packing
+    can have fewer sequences, or after ``steps`` branches.
     """
-    incumbent = best_fit(counts, capacity)
-    best = sum(f.times for f in incumbent)
-    tokens = int((counts * np.arange(len(counts))).sum())
-    if best * capacity - tokens < capacity:
-        return incumbent  # no packing has fewer
-    left, out, used, open_tokens = counts.copy(), [], 0, tokens
-    while open_tokens:
+    best = best_fit(counts, capacity)
+    size = lambda fillings: sum(f.times for f in fillings)
+    tokens = lambda left: int((left * np.arange(len(left))).sum())
+    # the tokens fill so many sequences, and pieces of more than half a sequence need one each
+    least = lambda left: max(-(-tokens(left) // capacity), int(left[capacity // 2 + 1 :].sum()))
+
+    def branches(left: np.ndarray, used: int) -> Iterator[tuple[Filling, np.ndarray]]:
         largest = int(np.flatnonzero(left)[-1])
-        left[largest] -= 1
-        rest = best_completion(left, capacity - largest)
-        left[largest] += 1
-        out.append(_use(left, [largest, *rest]))
-        used += out[-1].times
-        open_tokens -= sum(out[-1].lengths) * out[-1].times
-        if used + -(-open_tokens // capacity) >= best:
-            return incumbent
-    return out
+        others = left.copy()
+        others[largest] -= 1
+        for rest in completions(others, capacity - largest, (size(best) - 1 - used) * capacity - tokens(left)):
+            for most in (None, 1):
+                after = left.copy()
+                filling = _use(after, [largest, *rest], most)
+                yield filling, after
+                if filling.times == 1:
+                    break
+
+    path: list[Filling] = []
+    open_branches = [branches(counts, 0)] if size(best) > least(counts) else []
+    while open_branches and steps:
+        found = next(open_branches[-1], None)
+        if found is None:
+            open_branches.pop()
+            path = path[: len(open_branches) - 1]
+            continue
+        steps -= 1
+        filling, left = found
+        path = [*path[: len(open_branches) - 1], filling]
+        if size(path) + least(left) >= size(best):
+            continue
+        if left.any():
+            open_branches.append(branches(left, size(path)))
+            continue
+        best = list(path)
+        if size(best) == least(counts):
+            break
+    return best
 
 
 class _Slots(NamedTuple):

@@ -70,12 +70,12 @@ def test_packing_places_every_token_once(spark):
     assert len(by_document) == len(texts) and len(by_sequence) <= 1.05 * tokens / 32 + 1
 
 
-def test_best_completion_wastes_least():
+def test_first_completion_wastes_least():
     r = random.Random(3)
     for _ in range(60):
         items = [r.randint(1, 20) for _ in range(r.randint(0, 9))]
         sums = {sum(x for k, x in enumerate(items) if bits >> k & 1) for bits in range(1 << len(items))}
-        chosen = packing.best_completion(np.bincount(items, minlength=31), 30)
+        chosen = next(packing.completions(np.bincount(items, minlength=31), 30, 30))
         assert sum(chosen) == max(s for s in sums if s <= 30) and not Counter(chosen) - Counter(items)
 
 
