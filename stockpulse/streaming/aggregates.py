@@ -10,8 +10,8 @@ outputs that merge associatively:
 * hourly volumes, deduplication, sessions and price moves append per-batch
   partial results (volumes of the batch, earliest copy per value, sessions of
   the batch, landed trades) that a final merge combines exactly, however late
-  or out of order records arrive.  Closed hourly windows are also appended
-  once by a watermarked stateful query.
+  or out of order records arrive.  Each batch also appends the hourly windows
+  that it closes, and corrections of closed ones, to a table of their own.
 
 Each micro-batch writes its own ``epoch=<id>`` partition with dynamic
 partition overwrite, so a batch replayed after a failure replaces its own
@@ -27,14 +27,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockpulse.functions.time import utc_hour_start
+from stockpulse.functions.time import epoch_ms_of, utc_hour_start
 from stockpulse.functions.trades import is_buy, is_sell
 from stockpulse.operators import ingest
 from stockpulse.streaming import LIVE_TRIGGER
 
 SESSION_GAP_MS = 600_000.0
 JUMP_THRESHOLD = 0.2
-DEFAULT_LATENESS = "3 days"
+#: Trades arrive up to two days late; a day more is allowed before a window counts as closed.
+LATENESS_MS = 3 * 86_400_000.0
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
@@ -86,50 +87,69 @@ def read_call_counts(spark: SparkSession, path: str) -> DataFrame:
 # Hourly trade volume per stock and side --------------------------------------
 
 VOLUME_SCHEMA = "window_start timestamp, stock_name string, side string, trades bigint, quantity bigint"
+WINDOW_KEYS = ["window_start", "stock_name", "side"]
 
 
 def _sided_trades(records: DataFrame) -> DataFrame:
     t = ingest.trade_events(
-        records, columns=["stock_name", "quantity", "event_type", "transaction_timestamp"]
+        records, keep_position=True, columns=["stock_name", "quantity", "event_type", "transaction_timestamp"]
     ).where(F.col("transaction_timestamp").isNotNull())
     sides = F.filter(F.array(F.when(is_buy(), F.lit("buy")), F.when(is_sell(), F.lit("sell"))), lambda s: s.isNotNull())
     return t.withColumn("window_start", utc_hour_start("transaction_timestamp")).withColumn("side", F.explode(sides))
 
 
 def hourly_volume(trades: DataFrame) -> DataFrame:
-    """Trades and quantity per UTC hour, stock and side of sided trades."""
-    return trades.groupBy("window_start", "stock_name", "side").agg(
-        F.count(F.lit(1)).alias("trades"), F.sum("quantity").cast("long").alias("quantity")
+    """Trades and quantity per UTC hour, stock and side of sided trades, and up to
+    which time they tell that trading has come (``seen``).  A trade can't tell of a
+    time after the broker received it, whatever its own time says."""
+    arrived = F.coalesce(epoch_ms_of("broker_ts"), F.col("transaction_timestamp"))
+    return trades.groupBy(*WINDOW_KEYS).agg(
+        F.count(F.lit(1)).alias("trades"), F.sum("quantity").cast("long").alias("quantity"),
+        F.max(F.least("transaction_timestamp", arrived)).alias("seen"),
     )
 
 
-def trade_volume_stream(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Hourly volume as a stateful aggregation by event time.  The watermark
-    bounds the state: an hour's state is dropped once no record within
-    ``lateness`` can still reach it."""
-    return hourly_volume(_sided_trades(records).withWatermark("window_start", lateness))
-
-
-def start_trade_volume_windows(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_trade_volume_windows(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                               closed_path: str | None = None, lateness_ms: float = LATENESS_MS) -> StreamingQuery:
     """Appends each batch's hourly volumes; the current value of a window is
     the sum over batches, exact however late or out of order records arrive,
-    and no state is kept beyond the checkpointed offsets."""
-    return _start_epochs(_sided_trades(records), path, checkpoint, trigger, transform=hourly_volume)
+    and no state is kept beyond the checkpointed offsets.
 
+    With ``closed_path``, each batch also appends there the windows that it closes
+    (see :func:`closed_windows`)."""
+
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        write_epoch(hourly_volume(batch), path, epoch)
+        if closed_path:
+            write_epoch(closed_windows(_read_epochs(batch.sparkSession, path, f"{VOLUME_SCHEMA}, seen double"), epoch, lateness_ms), closed_path, epoch)
+
+    return (_sided_trades(records).writeStream.foreachBatch(each_batch)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or LIVE_TRIGGER)).start())
 
-def start_closed_trade_volume_windows(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                                      lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
-    """Appends each hourly window once, when the watermark has passed it and
-    it can no longer change under the allowed lateness (Parquet file sink,
-    exactly once)."""
-    return (trade_volume_stream(records, lateness).writeStream.format("parquet").outputMode("append")
-            .option("path", path).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or LIVE_TRIGGER)).start())
+
+def closed_windows(volumes: DataFrame, epoch: int, lateness_ms: float = LATENESS_MS) -> DataFrame:
+    """The windows that batch ``epoch`` closes, and closed ones that it changes after all.
+
+    A window closes when trading has come ``lateness_ms`` past its end.  A later
+    trade makes it appear again with its new totals, so the latest batch of a window
+    holds its value.  ``volumes`` are the hourly volumes by batch."""
+    upto, end = volumes.where(F.col("epoch") <= epoch), F.unix_millis("window_start") + F.lit(3_600_000)
+    seen = upto.agg(F.max("seen").alias("now"), F.max(F.when(F.col("epoch") < epoch, F.col("seen"))).alias("before")).first()
+    closed = end <= F.lit(seen["now"]).cast("double") - lateness_ms
+    open_before = F.coalesce(end > F.lit(seen["before"]).cast("double") - lateness_ms, F.lit(True))
+    totals = upto.where(closed).groupBy(*WINDOW_KEYS).agg(
+        F.sum("trades").alias("trades"), F.sum("quantity").alias("quantity"), F.max("epoch").alias("changed"))
+    return totals.where(open_before | (F.col("changed") == epoch)).drop("changed")
+
+
+def read_closed_windows(spark: SparkSession, path: str) -> DataFrame:
+    """The value of every closed window, corrections included."""
+    return _latest_per_key(_read_epochs(spark, path, VOLUME_SCHEMA), WINDOW_KEYS, ["trades", "quantity"])
 
 
 def read_trade_volume_windows(spark: SparkSession, path: str) -> DataFrame:
     """Current volume of every window: the per-batch volumes summed."""
-    return _read_epochs(spark, path, VOLUME_SCHEMA).groupBy("window_start", "stock_name", "side").agg(
+    return _read_epochs(spark, path, VOLUME_SCHEMA).groupBy(*WINDOW_KEYS).agg(
         F.sum("trades").alias("trades"), F.sum("quantity").alias("quantity")
     )
 
@@ -137,7 +157,8 @@ def read_trade_volume_windows(spark: SparkSession, path: str) -> DataFrame:
 # Deduplicated trade events ---------------------------------------------------
 
 DEDUP_COLUMNS = ["stock_name", "event_type", "price", "quantity", "transaction_timestamp"]
-DEDUP_SCHEMA = ("value_hash binary, value binary, partition int, offset bigint, broker_ts timestamp, "
+POSITION_SCHEMA = "value_hash string, broker_ts timestamp, partition int, offset bigint"
+DEDUP_SCHEMA = ("value_hash string, value binary, partition int, offset bigint, broker_ts timestamp, "
                 "stock_name string, event_type string, price double, quantity int, transaction_timestamp double")
 
 
@@ -159,14 +180,37 @@ def _kept_trades_with_value(records: DataFrame) -> DataFrame:
 
 
 def start_dedup_trades(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Appends each batch's earliest copy per value."""
-    return _start_epochs(_kept_trades_with_value(records), path, checkpoint, trigger, transform=earliest_copies)
+    """Appends each distinct event once to the table ``path``/events.
+
+    A copy of a stored event is dropped.  If the broker received it before the
+    stored one, its position goes to ``path``/earlier: copies differ in nothing else.
+    To find stored events, a batch reads their hashes and positions only."""
+
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        spark, position = batch.sparkSession, F.struct("broker_ts", "partition", "offset")
+        copies = earliest_copies(batch).persist()
+        if epoch:  # what this batch wrote before a restart doesn't count
+            held = [_read_epochs(spark, f"{path}/{part}", POSITION_SCHEMA).where(F.col("epoch") < epoch) for part in ("events", "earlier")]
+            stored = held[0].unionByName(held[1]).groupBy("value_hash").agg(F.min(position).alias("stored"))
+            fresh = copies.join(stored.select("value_hash"), "value_hash", "left_anti")
+            earlier = copies.join(stored, "value_hash").where(position < F.col("stored")).select("value_hash", "broker_ts", "partition", "offset")
+        else:
+            fresh, earlier = copies, copies.select("value_hash", "broker_ts", "partition", "offset").limit(0)
+        write_epoch(fresh, f"{path}/events", epoch)
+        write_epoch(earlier, f"{path}/earlier", epoch)
+        copies.unpersist()
+
+    return (_kept_trades_with_value(records).writeStream.foreachBatch(each_batch)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or LIVE_TRIGGER)).start())
 
 
 def read_dedup_trades(spark: SparkSession, path: str) -> DataFrame:
-    """Each produced trade event once: its earliest copy across all batches."""
-    c = _read_epochs(spark, path, DEDUP_SCHEMA)
-    return earliest_copies(c).select("partition", "offset", *DEDUP_COLUMNS)
+    """Each produced trade event once, with the position of its earliest copy."""
+    order = F.struct("broker_ts", "partition", "offset")
+    earlier = _read_epochs(spark, f"{path}/earlier", POSITION_SCHEMA).groupBy("value_hash").agg(F.min(order).alias("first"))
+    place = F.coalesce("first", order)
+    return _read_epochs(spark, f"{path}/events", DEDUP_SCHEMA).join(earlier, "value_hash", "left").select(
+        place["partition"].alias("partition"), place["offset"].alias("offset"), *DEDUP_COLUMNS)
 
 
 # Trading bursts (event-time sessions) ----------------------------------------

@@ -174,18 +174,38 @@ def test_closed_windows_are_final_and_emitted_once(spark, work):
     # move the watermark (3 days of allowed lateness) past the early hours.
     early = [(0, i, T0, trade_value("A", "buy", 10.0, 2, base + i * 60_000.0)) for i in range(3)]
     early.append((1, 0, T0, trade_value("A", "sell", 11.0, 5, base + hour)))
-    late = [(0, 10, T0, trade_value("A", "buy", 10.0, 1, base + 4 * day))]
+    late = [(0, 10, T0 + dt.timedelta(days=4), trade_value("A", "buy", 10.0, 1, base + 4 * day))]
     write_records(spark, work, early, "b1")
     src, out = f"{work}/topic", f"{work}/closed"
+
     def run():
         records = read_topic_stream(spark, src)
-        agg.start_closed_trade_volume_windows(records, out, f"{work}/cp", ONCE_TRIGGER).awaitTermination()
-    run()
-    write_records(spark, work, late, "b2")
-    run()
-    run()
-    closed = sorted((str(r.window_start), r.side, r.trades, r.quantity) for r in spark.read.parquet(out).collect())
-    assert closed == [("2025-06-23 12:00:00", "buy", 3, 6), ("2025-06-23 13:00:00", "sell", 1, 5)]
+        agg.start_trade_volume_windows(records, f"{work}/volume", f"{work}/cp", ONCE_TRIGGER, out).awaitTermination()
+        return sorted((r.epoch, str(r.window_start), r.side, r.trades, r.quantity) for r in spark.read.schema(f"{agg.VOLUME_SCHEMA}, epoch bigint").parquet(out).collect())
+
+    assert run() == []
+    # A trade dated far ahead of its arrival closes nothing.
+    write_records(spark, work, [(0, 5, T0, trade_value("B", "buy", 1.0, 1, base + 900 * day))], "b2")
+    assert run() == []
+    write_records(spark, work, late, "b3")
+    final = [(2, "2025-06-23 12:00:00", "buy", 3, 6), (2, "2025-06-23 13:00:00", "sell", 1, 5)]
+    assert run() == run() == final
+    # A trade later than that appends a correction of its window, and no other.
+    write_records(spark, work, [(0, 11, T0 + dt.timedelta(days=4), trade_value("A", "buy", 10.0, 7, base))], "b4")
+    assert run() == [*final, (3, "2025-06-23 12:00:00", "buy", 4, 13)]
+    current = sorted((r.side, r.trades, r.quantity) for r in agg.read_closed_windows(spark, out).collect())
+    assert current == [("buy", 4, 13), ("sell", 1, 5)]
+
+
+def test_stored_trades_are_distinct(spark, work):
+    one, other = trade_value("A", "buy", 1.0, 2, 5.0), trade_value("B", "sell", 1.0, 2, 5.0)
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    batches = [[(0, 5, at(5), one), (0, 6, at(6), one)], [(1, 1, at(9), one), (1, 2, at(9), other)], [(2, 1, at(1), one), (2, 2, at(9), other)], [(2, 3, at(2), one)]]
+    for i, batch in enumerate(batches):
+        write_records(spark, work, batch, f"b{i}")
+        agg.start_dedup_trades(read_topic_stream(spark, f"{work}/topic"), f"{work}/out", f"{work}/cp", ONCE_TRIGGER).awaitTermination()
+    assert sorted(r.stock_name for r in spark.read.parquet(f"{work}/out/events").collect()) == ["A", "B"]
+    assert sorted((r.stock_name, r.partition, r.offset) for r in agg.read_dedup_trades(spark, f"{work}/out").collect()) == [("A", 2, 1), ("B", 1, 2)]
 
 
 def test_replayed_batch_replaces_its_own_output(spark, work):
