@@ -62,10 +62,11 @@ def read_event_table(spark: SparkSession, landed: str, kind: str, folder: str) -
 
 
 def _fingerprint(events: DataFrame, columns: list[str]) -> dict:
-    """Per day the number of rows and two sums of row hashes, which don't depend on their order."""
+    """Per day two sums of row hashes, which don't depend on their order, and the numbers of rows and files."""
     shape = [F.col(c).isNull() for c in columns]
     sums = [F.sum(F.xxhash64(F.lit(seed), *columns, *shape).cast("decimal(38,0)")).alias(f"sum{seed}") for seed in (1, 2)]
-    return {row[0]: row[1:] for row in events.groupBy("event_day").agg(F.count(F.lit(1)), *sums).collect()}
+    counts = [F.count(F.lit(1)).alias("rows"), F.count_distinct("_metadata.file_path").alias("files")]
+    return {row["event_day"]: row.asDict() for row in events.groupBy("event_day").agg(*sums, *counts).collect()}
 
 
 def compact_event_table(spark: SparkSession, landed: str, kind: str, folder: str) -> DataFrame:
@@ -80,32 +81,29 @@ def compact_event_table(spark: SparkSession, landed: str, kind: str, folder: str
     days, files = _state(spark, landed, kind, folder)
     if not files:
         return stored_days(spark, folder)
-    fresh = spark.read.schema(schema).parquet(*files).withColumn("event_day", day)
-    sizes = fresh.groupBy("event_day", "_metadata.file_path", "_metadata.file_size").agg(F.count(F.lit(1)).alias("rows")).cache()
-    touched = [row["event_day"] for row in sizes.select("event_day").distinct().collect()]
-    total = sizes.groupBy("file_path", "file_size").agg(F.sum("rows").alias("rows")).agg(F.sum("file_size").alias("bytes"), F.sum("rows").alias("rows")).first()
-    sizes.unpersist()
-    old = [days[d] for d in touched if d in days]
-    rows = spark.read.schema(schema).parquet(*old, *files).withColumn("event_day", day)
+    fresh = spark.read.schema(schema).parquet(*files)
+    touched = [row[0] for row in fresh.select(day).distinct().collect()] if days else []
+    rows = spark.read.schema(schema).parquet(*[days[d] for d in touched if d in days], *files).withColumn("event_day", day)
     before = _fingerprint(rows, schema.names)
+    size = rows.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0]
 
     # days of more rows than a file holds are dealt over several tasks
-    most = max(1, int(FILE_BYTES * (total["rows"] or 0) / (total["bytes"] or 1)))
+    most = max(1, int(FILE_BYTES * sum(d["rows"] for d in before.values()) / (size or 1)))
     parts = F.lit(1)
-    for d, (n, *_) in before.items():
-        if n > most:
-            parts = F.when(F.col("event_day").eqNullSafe(F.lit(d)), -(-n // most)).otherwise(parts)
+    for d, found in before.items():
+        if found["rows"] > most:
+            parts = F.when(F.col("event_day").eqNullSafe(F.lit(d)), -(-found["rows"] // most)).otherwise(parts)
     version = uuid.uuid4().hex
     target = f"{folder}/days/{version}"
     dealt = rows.withColumn("_part", F.pmod(F.monotonically_increasing_id(), parts)).repartition("event_day", "_part").drop("_part")
     dealt.write.partitionBy("event_day").option("maxRecordsPerFile", most).parquet(target)
 
     written = spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in schema)}, event_day date").parquet(target)
-    if _fingerprint(written, schema.names) != before:
+    after = _fingerprint(written, schema.names)
+    if {d: found | {"files": 0} for d, found in after.items()} != {d: found | {"files": 0} for d, found in before.items()}:
         raise RuntimeError(f"the compacted rows in {target} differ from the landed ones; the table stays as it was")
-    counts = {row[0]: row[1] for row in written.groupBy("event_day").agg(F.count_distinct("_metadata.file_path")).collect()}
     number = (_log(spark, folder).agg(F.max("version")).first()[0] or 0) + 1
-    entries = [(number, d, f"{target}/event_day={d or '__HIVE_DEFAULT_PARTITION__'}", fingerprint[0], counts[d], None) for d, fingerprint in before.items()]
+    entries = [(number, d, f"{target}/event_day={d or '__HIVE_DEFAULT_PARTITION__'}", found["rows"], found["files"], None) for d, found in after.items()]
     entries += [(number, None, None, None, None, file) for file in files]
     spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/log")
     return stored_days(spark, folder)
