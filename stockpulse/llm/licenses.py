@@ -1,11 +1,11 @@
 """Licence notices in documents.
 
 A sparse logistic regression over word n-grams tells which licence family a
-paragraph names.  It learns from standard notices and from ordinary paragraphs
-of the corpus, so it also has a class for everything else, and its threshold is
-set on those.  A prediction stands only if the paragraph also shares enough
-words with a notice of that family.  All of it is built-in DataFrame and Spark
-ML functions.
+paragraph names.  It learns from usual wordings and knows two further classes:
+notices of a licence of no known family, and ordinary text.  Its threshold is set
+on wordings that it has not seen.  A family stands only if the paragraph also holds
+enough words of one of its names or texts.  All of it is built-in DataFrame and
+Spark ML functions.
 """
 
 from __future__ import annotations
@@ -17,47 +17,42 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm.rows import about
-
-#: Usual short notices by licence family.
-NOTICES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "This file is distributed under the Apache License 2.0.", "SPDX-License-Identifier: Apache-2.0"),
-    "BSD": ("Use of this source code is governed by a BSD-style license.", "Released under the 3-clause BSD License.", "SPDX-License-Identifier: BSD-3-Clause"),
-    "CC-BY": ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."),
-    "CC-BY-NC": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License.", "Licensed under CC BY-NC 4.0."),
-    "CC-BY-SA": ("Text is available under the Creative Commons Attribution-ShareAlike License.", "Licensed under CC BY-SA 4.0."),
-    "GPL": ("This work is licensed under the GNU General Public License, version 3.", "This program is free software under the terms of the GNU General Public License.", "SPDX-License-Identifier: GPL-3.0-or-later"),
-    "MIT": ("Released under the MIT License.", "This project is licensed under the terms of the MIT license.", "SPDX-License-Identifier: MIT"),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"),
-}
-#: Sentences that talk of licences without granting one.
-OTHER_USES = (
-    "She renewed her driving license last week.", "The agency may suspend the license of a broker.", "A license fee is due every year.",
-    "The public version of the report is free.", "Students of the general school project met at MIT.", "The terms of the contract are under review.",
-    "Apache helicopters flew over the creative quarter.", "All source material is subject to review.", "The work is available in common libraries.",
-)
+from stockpulse.llm.licence_texts import GRANTS, NAMES, ORDINARY, OTHER_GRANTS, OTHER_UNFAMILIAR_NAMES, PARAGRAPHS, UNFAMILIAR_NAMES
+
 UNKNOWN = "unknown"
-#: Paragraphs that may hold a notice; all others are ordinary without a closer look.
-MENTION = r"(?i)licen[sc]|\b(spdx|gnu|[al]?gpl|mpl|bsd|cc[ -]by|creative commons)\b"
-#: Ordinary paragraphs to learn from, taken from about so many documents.
-SAMPLE_DOCUMENTS = 200
-#: Share of a notice's words that a paragraph must have.
+_ORDINARY = "ordinary"
+#: Paragraphs that may hold a notice; all others are ordinary without a closer look.  Words may
+#: stand on two lines, with comment marks between them.
+MENTION = (r"(?i:licen[sc]|mulan\W?psl|\b(?:spdx|gnu|[al]?gpl(?:v?\d)?|mpl|epl|bsd|bsl-1|apache-2|cc0|cc\Wby|creative\W+commons|hereby\W+granted|redistributions?|free\W+software"
+           r"|permission\W+notice|all\W+copyright|unencumbered|endorse\W+or\W+promote|as\Wis)\b)|\b(?:MIT|ISC|[Zz]lib)\b")
+#: A paragraph ends at a line that ends a sentence, or before an empty line (comment marks
+#: don't count).  Other line ends are taken for wrapping.
+PARAGRAPH_END = r"(?<=[.!?:][)\"']?)[ \t\r]*\n|\n(?=[^\p{L}\p{N}\n]*(?:\n|$))"
+#: Share of the words of a name or text that a paragraph must have.
 MIN_OVERLAP = 0.6
-#: Share of ordinary training paragraphs that may pass the threshold.
-MAX_FALSE_ALARMS = 0.001
+#: Share of right families among unseen wordings above the threshold.
+MIN_PRECISION = 0.99
+
+#: Weight of an ordinary sentence in training: as each stands there once and a notice once
+#: for every name, this makes text without telling words ordinary.
+ORDINARY_WEIGHT = 25.0
 
 
 def _words(text: str | Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^a-z0-9.+-]+|\.+(?=\s|$)"), "")
+    plain = F.regexp_replace(F.lower(text), "licence", "license")
+    return F.regexp_extract_all(plain, F.lit(r"[a-z0-9]+(?:[.-][a-z0-9]+)*"), F.lit(0))
 
 
-def _examples(spark: SparkSession) -> DataFrame:
-    rows = [F.struct(F.lit(family).alias("family"), F.lit(text).alias("text")) for family, texts in {**NOTICES, UNKNOWN: OTHER_USES}.items() for text in texts]
-    return spark.range(1).select(F.inline(F.array(*rows))).select("family", _words("text").alias("words"))
+def _texts(spark: SparkSession, by_family: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Rows of ``family`` and ``text``."""
+    rows = [F.struct(F.lit(family).alias("family"), F.lit(text).alias("text")) for family, texts in by_family.items() for text in texts]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def _paragraphs(text: str) -> Column:
-    return F.split(F.coalesce(F.col(text), F.lit("")), "\n")
+def _notices(spark: SparkSession, grants: tuple[str, ...], unfamiliar: tuple[str, ...]) -> DataFrame:
+    """Every sentence that grants a licence, with every name."""
+    names = _texts(spark, {**NAMES, UNKNOWN: unfamiliar})
+    return names.select("family", "text", F.explode(F.array(*map(F.lit, grants))).alias("grant")).select("family", F.replace("grant", F.lit("{}"), "text").alias("text"))
 
 
 class LicenceModel:
@@ -67,35 +62,34 @@ class LicenceModel:
         self.pipeline, self.families, self.threshold = pipeline, families, threshold
 
     def predict(self, paragraphs: DataFrame) -> DataFrame:
-        """Adds ``family`` and ``probability`` to rows with ``words``."""
+        """Adds ``predicted``, its ``probability``, and how likely the paragraph is
+        ``ordinary``, to rows with ``words``."""
         scores = vector_to_array("probability")
         best = F.array_max(F.transform(scores, lambda p, i: F.struct(p.alias("p"), i.alias("i"))))
         names = F.array(*map(F.lit, self.families))
         scored = self.pipeline.transform(paragraphs).withColumn("best", best)
-        return scored.select(*paragraphs.columns, F.get(names, F.col("best.i")).alias("family"), F.col("best.p").alias("probability"))
+        return scored.select(*paragraphs.columns, F.get(names, F.col("best.i")).alias("predicted"), F.col("best.p").alias("probability"),
+                             F.get(scores, F.lit(self.families.index(_ORDINARY))).alias("ordinary"))
 
 
-def train_licence_model(docs: DataFrame, text_col: str = "text") -> LicenceModel:
-    """Fit on the notices and on the paragraphs of a few documents."""
-    spark = docs.sparkSession
-    texts = docs.select(F.substring(text_col, 1, 20_000).alias("text")).filter("text IS NOT NULL")
-    ordinary = about(texts, SAMPLE_DOCUMENTS).select(F.explode(_paragraphs("text")).alias("text")).filter(~F.lower("text").rlike("licen[sc]e|copyright")).select(F.lit(UNKNOWN).alias("family"), _words("text").alias("words"))
-    examples = _examples(spark)
-    rows = examples.union(ordinary).cache()
+def train_licence_model(spark: SparkSession) -> LicenceModel:
+    """Fit on the usual wordings, then set the threshold on others: the lowest that
+    makes ``MIN_PRECISION`` of the families right."""
+    rows = _notices(spark, GRANTS, UNFAMILIAR_NAMES).union(_texts(spark, {**PARAGRAPHS, _ORDINARY: ORDINARY})).select("family", _words("text").alias("words")).coalesce(1).cache()  # about 1,500 rows
     grams = [NGram(n=n, inputCol="words", outputCol=f"grams{n}") for n in (2, 3)]
     join = SQLTransformer(statement="SELECT *, concat(words, grams2, grams3) AS grams FROM __THIS__")
-    vectors = CountVectorizer(inputCol="grams", outputCol="features", binary=True, vocabSize=4096, minDF=1)
-    index = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc")
-    labels = index.fit(rows)
-    regression = LogisticRegression(regParam=0.002, elasticNetParam=1.0, maxIter=60, family="multinomial", weightCol="weight")
-    features = Pipeline(stages=[*grams, join, vectors]).fit(examples)  # n-grams of the notices only
-    weighted = features.transform(rows).withColumn("weight", F.when(F.col("family") == UNKNOWN, 0.2).otherwise(1.0))
-    fitted = regression.fit(labels.transform(weighted))
-    model = LicenceModel(PipelineModel([*features.stages, fitted]), labels.labels, 0.0)
-    alarms = model.predict(rows.filter(F.col("family") == UNKNOWN).select("words")).filter(F.col("family") != UNKNOWN)
-    highest = alarms.agg(F.percentile_approx("probability", 1 - MAX_FALSE_ALARMS)).first()[0]
-    model.threshold = max(0.5, highest or 0.0)
+    vectors = CountVectorizer(inputCol="grams", outputCol="features", binary=True, vocabSize=1 << 14, minDF=1)
+    index = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc").fit(rows)
+    regression = LogisticRegression(regParam=0.0002, elasticNetParam=1.0, maxIter=40, family="multinomial", weightCol="weight")
+    features = Pipeline(stages=[*grams, join, vectors]).fit(rows)
+    weight = F.when(F.col("family") == _ORDINARY, ORDINARY_WEIGHT).otherwise(1.0)
+    fitted = regression.fit(index.transform(features.transform(rows)).withColumn("weight", weight))
     rows.unpersist()
+    model = LicenceModel(PipelineModel([*features.stages, fitted]), index.labels, 0.9)
+    unseen = model.predict(_notices(spark, OTHER_GRANTS, OTHER_UNFAMILIAR_NAMES).select("family", _words("text").alias("words"))).filter(~F.col("predicted").isin(UNKNOWN, _ORDINARY))
+    steps = [t / 20 for t in range(10, 18)]
+    right = unseen.agg(*[F.avg(F.when(F.col("probability") >= t, (F.col("predicted") == F.col("family")).cast("int"))) for t in steps]).first()
+    model.threshold = next((t for t, share in zip(steps, right, strict=True) if share is not None and share >= MIN_PRECISION), 0.9)
     return model
 
 
@@ -104,18 +98,23 @@ def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
 
     Returns ``doc_id`` and ``notices``: an array, in order, of ``paragraph``
     (counted from 0), ``family`` (``unknown`` for a notice of no known family),
-    ``probability`` and ``overlap`` with the closest notice.  Null and empty
-    texts have none; repeated rows get equal results; other columns are ignored.
+    ``probability`` that it is a notice of that kind, and ``overlap`` with the closest
+    name or text of the family (null for ``unknown``).  A paragraph that names several
+    licences gets the likeliest.  Null and empty texts have none; repeated rows get
+    equal results; texts of any length are read whole; other columns are ignored.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     first = F.struct(F.lit(-1).alias("paragraph"), F.expr("CAST(array() AS array<string>)").alias("words"))
-    numbered = F.transform(_paragraphs("text"), lambda p, i: F.struct(i.alias("paragraph"), p.alias("text")))
+    numbered = F.transform(F.split(F.coalesce("text", F.lit("")), PARAGRAPH_END), lambda p, i: F.struct(i.alias("paragraph"), p.alias("text")))
     mentions = F.transform(F.filter(numbered, lambda p: p["text"].rlike(MENTION)), lambda p: F.struct(p["paragraph"].alias("paragraph"), _words(p["text"]).alias("words")))
-    paragraphs = rows.select("row", "doc_id", F.inline(F.concat(F.array(first), mentions)))
-    notices = F.array(*[F.struct(F.lit(family).alias("of"), F.array(*[_words(F.lit(t)) for t in texts]).alias("texts")) for family, texts in NOTICES.items()])
-    share = lambda notice: F.size(F.array_intersect(notice, F.col("words"))) / F.size(F.array_distinct(notice))
-    closest = F.array_max(F.flatten(F.transform(F.filter(notices, lambda n: n["of"] == F.col("family")), lambda n: F.transform(n["texts"], share))))
+    # a first row without words keeps documents that have no notice
+    paragraphs = rows.select("row", "doc_id", F.inline(F.when(F.col("text").rlike(MENTION), F.concat(F.array(first), mentions)).otherwise(F.array(first))))
+    wordings = F.array(*[F.struct(F.lit(f).alias("of"), F.array(*[F.array_distinct(_words(F.lit(t))) for t in (*NAMES[f], *PARAGRAPHS.get(f, ()))]).alias("texts")) for f in NAMES])
+    share = lambda text: F.size(F.array_intersect(text, F.col("words"))) / F.size(text)
+    closest = F.array_max(F.flatten(F.transform(F.filter(wordings, lambda w: w["of"] == F.col("predicted")), lambda w: F.transform(w["texts"], share))))
     found = model.predict(paragraphs).withColumn("overlap", closest)
-    sure = (F.col("family") != UNKNOWN) & (F.col("probability") >= model.threshold) & (F.col("overlap") >= MIN_OVERLAP)
-    notice = F.when((F.col("paragraph") >= 0) & sure, F.struct("paragraph", "family", "probability", "overlap"))
+    sure = (F.col("probability") >= model.threshold) & (F.col("overlap") >= MIN_OVERLAP)
+    known = F.struct("paragraph", F.col("predicted").alias("family"), "probability", "overlap")
+    unknown = F.struct("paragraph", F.lit(UNKNOWN).alias("family"), (1 - F.col("ordinary")).alias("probability"), F.lit(None).cast("double").alias("overlap"))
+    notice = F.when(F.col("paragraph") >= 0, F.when(sure, known).when(1 - F.col("ordinary") >= model.threshold, unknown))
     return found.groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(notice)).alias("notices")).drop("row")

@@ -102,7 +102,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices of every document."""
     docs = _documents(spark, data_dir)
-    found = licenses.find_licences(docs, licenses.train_licence_model(docs))
+    found = licenses.find_licences(docs, licenses.train_licence_model(spark))
     return found.select("doc_id", F.array_join(F.array_distinct("notices.family"), ",").alias("licences"), F.size("notices").alias("n_notices"), "notices")
 
 

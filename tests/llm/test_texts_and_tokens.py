@@ -153,12 +153,12 @@ def test_licence_notices_and_other_uses(spark):
     ordinary = [f"The {a} of the {b} was seen near the {c}." for a in ("house", "garden", "roof") for b in ("mill", "farm") for c in ("road", "lake")]
     texts = ["Some text.\nReleased under the MIT License.\nMore.", "Licensed under CC BY-NC 4.0.", "My driving license was released by the office.", None, "", *ordinary]
     docs = documents(spark, texts)
-    rows = sorted(licenses.find_licences(docs, licenses.train_licence_model(docs)).collect())
+    rows = sorted(licenses.find_licences(docs, licenses.train_licence_model(spark)).collect())
     assert [[(n.paragraph, n.family) for n in r.notices] for r in rows] == [[(1, "MIT")], [(0, "CC-BY-NC")], *[[]] * (len(texts) - 2)]
 
 
 def test_ordinary_words_hide_no_licence_notice(spark):
     ordinary = [f"The {a} was released and is available under the {b}." for a in ("film", "book", "song", "report") for b in ("bridge", "roof", "tree")]
     docs = documents(spark, ["Released under the MIT License.", "Available under the MIT License.", "The MIT License (MIT)", *ordinary])
-    rows = sorted(licenses.find_licences(docs, licenses.train_licence_model(docs)).collect())
+    rows = sorted(licenses.find_licences(docs, licenses.train_licence_model(spark)).collect())
     assert [[n.family for n in r.notices] for r in rows] == [["MIT"]] * 3 + [[]] * len(ordinary)
