@@ -1,4 +1,4 @@
-"""Catalog jobs: register, compact and query the landed event tables."""
+"""Catalog jobs: register, compact, complete and query the landed event tables."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpulse.operators import ingest
+from stockpulse.plans.streams import KEPT_EVENTS_CTE
+from stockpulse.schemas import CALL_COLUMN_NAMES, TRADE_COLUMN_NAMES
 from stockpulse.session import new_work_dir
-from stockpulse.sources import catalog, compaction, tables
+from stockpulse.sources import backfill, catalog, compaction, tables
 
 # Interest against action: lookups and trades of each stock per week.
 DEFAULT_ADHOC_SQL = """
@@ -86,3 +89,36 @@ SELECT table_name, CAST(make_timestamp(CAST(floor(ms / 86400000) AS BIGINT) * 86
        count(*) AS rows, 1 AS files
 FROM e GROUP BY ALL
 """
+
+
+def backfill_missing_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Events of both topics that their tables lack, with the number of missing
+    copies, after storing those.  ``target`` keeps what is added to the tables, so
+    that a further run finds nothing missing; a new folder by default."""
+    target, report = target or new_work_dir(spark, "backfill"), new_work_dir(spark, "backfill-report")
+    calls = ingest.call_events(tables.read_table(spark, data_dir, tables.CALL_RECORDS))
+    trades = ingest.trade_events(tables.read_table(spark, data_dir, tables.TRADE_RECORDS))
+    gaps = [
+        backfill.backfill_event_table(events, kind, tables.table_path(data_dir, table), f"{target}/{name}", f"{report}/{name}").withColumn("table_name", F.lit(name))
+        for name, table, kind, events in ((catalog.CALL_TABLE, tables.CALL_LOG, "call", calls), (catalog.TRADE_TABLE, tables.TRADE_LOG, "trade", trades))
+    ]
+    both = gaps[0].unionByName(gaps[1], allowMissingColumns=True)
+    return both.select("table_name", *_EVENT_COLUMNS, "missing")
+
+
+_EVENT_COLUMNS = [c for c in TRADE_COLUMN_NAMES if not c.startswith("transaction")] + ["query_timestamp", "transaction_amount", "transaction_timestamp"]
+
+
+def _missing_sql(name: str, events: str, table: str, columns: list[str]) -> str:
+    held = ", ".join(columns)
+    shown = ", ".join(c if c in columns else f"NULL AS {c}" for c in _EVENT_COLUMNS)
+    return f"""SELECT '{name}' AS table_name, {shown}, CAST(sum(n) AS BIGINT) AS missing
+FROM (SELECT {held}, 1 AS n FROM {events} UNION ALL SELECT {held}, -1 FROM {table}) GROUP BY {held} HAVING sum(n) > 0"""
+
+
+BACKFILL_MISSING_EVENTS_SQL = f"""
+WITH {KEPT_EVENTS_CTE}
+{_missing_sql("stock_call", "calls", "call_log", CALL_COLUMN_NAMES)}
+UNION ALL
+{_missing_sql("stock_operation", "trades", "trade_log", TRADE_COLUMN_NAMES)}
+"""

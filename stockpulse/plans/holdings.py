@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.operators import profit
+from stockpulse.operators import prices, profit, risk
+from stockpulse.plans.activity import POSITION_VALUATION_SQL, position_valuation
+from stockpulse.plans.prices import DAILY_RETURNS_SQL
 from stockpulse.sources import tables
 
 
@@ -31,3 +33,24 @@ SELECT stock_name, strftime(make_timestamp(CAST(floor(ms / 86400000) AS BIGINT)
        round(SUM(shares * sold) - SUM(shares * bought), 2) AS profit
 FROM m GROUP BY ALL
 """
+
+
+def holdings_tail_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What present holdings would have lost on the worst twentieth of past days, by stock."""
+    returns = prices.daily_returns(prices.parse_price_history(tables.quote_payloads(spark, data_dir)))
+    return risk.tail_risk(position_valuation(spark, data_dir), returns)
+
+
+HOLDINGS_TAIL_RISK_SQL = f"""
+WITH held AS (SELECT stock_name, market_value FROM ({POSITION_VALUATION_SQL}) WHERE market_value IS NOT NULL),
+res AS (
+  SELECT stock_name, date // 86400 AS day, sum(market_value * daily_return) AS result
+  FROM ({DAILY_RETURNS_SQL}) JOIN held USING (stock_name) WHERE daily_return IS NOT NULL GROUP BY ALL),
+days AS (
+  SELECT day, row_number() OVER (ORDER BY sum(result), day) AS place, ceil(count(*) OVER () / 20) AS bad_days
+  FROM res GROUP BY day),
+bad AS (SELECT * FROM days WHERE place <= bad_days)
+SELECT stock_name, market_value,
+       CASE WHEN (SELECT count(*) FROM bad) > 0 THEN coalesce(sum(result) / any_value(bad_days), 0) END AS bad_day_result
+FROM held LEFT JOIN (SELECT * FROM res JOIN bad USING (day)) USING (stock_name) GROUP BY ALL
+"""
