@@ -91,19 +91,11 @@ def event_log_profile(trades: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def trade_price_reconciliation(trades: DataFrame, history: DataFrame, tolerance: float = 0.005) -> DataFrame:
-    """Trades whose recorded price disagrees with the market quote of their
-    time, or that have no quote.
-
-    Buys (``event_type`` starting ``buy_``) need the ``open`` and sales
-    (``sell_``) the ``close`` of the smallest-pos entry of the same stock
-    dated at or before the trade whose needed price is non-null.
-    """
-    et = F.col("event_type")
-    side = F.when(et.startswith("buy_"), "buy").when(et.startswith("sell_"), "sell")
-    t = trades.where(F.col("stock_name").isNotNull() & F.col("transaction_timestamp").isNotNull()).withColumn(
-        "side", side
-    ).where(F.col("side").isNotNull()).select("stock_name", "side", "transaction_timestamp", "price")
+def with_expected_price(trades: DataFrame, history: DataFrame) -> DataFrame:
+    """Adds ``expected_price``, the market quote of the time, to trades with a
+    ``side``: buys need the ``open`` and sales the ``close`` of the smallest-pos
+    entry of the same stock dated at or before the trade whose needed price is
+    non-null.  Null without such an entry."""
     date_ms = (F.col("date") * F.lit(1000)).alias("date_ms")
     entries = history.select("stock_name", F.lit("buy").alias("side"), date_ms, "pos", F.col("open").alias("needed")).where(
         F.col("needed").isNotNull()
@@ -113,9 +105,18 @@ def trade_price_reconciliation(trades: DataFrame, history: DataFrame, tolerance:
         )
     )
     ranges = step_ranges(entries, ["stock_name", "side"], "date_ms", "pos", ["needed"])
-    m = asof_join(t, ranges, ["stock_name", "side"], "transaction_timestamp", keep_unmatched=True)
-    expected = F.col("_entry.needed")
+    m = asof_join(trades, ranges, ["stock_name", "side"], "transaction_timestamp", keep_unmatched=True)
+    return m.select(*trades.columns, F.col("_entry.needed").alias("expected_price"))
+
+
+def trade_price_reconciliation(trades: DataFrame, history: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Trades whose recorded price disagrees with the market quote of their
+    time, or that have no quote (see :func:`with_expected_price`)."""
+    et = F.col("event_type")
+    side = F.when(et.startswith("buy_"), "buy").when(et.startswith("sell_"), "sell")
+    t = trades.where(F.col("stock_name").isNotNull() & F.col("transaction_timestamp").isNotNull()).withColumn(
+        "side", side
+    ).where(F.col("side").isNotNull()).select("stock_name", "side", "transaction_timestamp", "price")
+    expected = F.col("expected_price")
     status = F.when(expected.isNull(), "no_quote").when(F.abs(F.col("price") - expected) > F.lit(tolerance), "mismatch")
-    return m.select(
-        "stock_name", "side", "transaction_timestamp", "price", expected.alias("expected_price"), status.alias("status")
-    ).where(F.col("status").isNotNull())
+    return with_expected_price(t, history).withColumn("status", status).where(F.col("status").isNotNull())

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.operators import prices, profit, risk
+from stockpulse.operators import cleaning, performance, prices, profit, risk
 from stockpulse.plans.activity import POSITION_VALUATION_SQL, position_valuation
-from stockpulse.plans.prices import DAILY_RETURNS_SQL
+from stockpulse.plans.advice import CLEAN_TRADES_SQL
+from stockpulse.plans.prices import DAILY_RETURNS_SQL, HISTORY_CTE
 from stockpulse.sources import tables
 
 
@@ -54,3 +55,37 @@ SELECT stock_name, market_value,
        CASE WHEN (SELECT count(*) FROM bad) > 0 THEN coalesce(sum(result) / any_value(bad_days), 0) END AS bad_day_result
 FROM held LEFT JOIN (SELECT * FROM res JOIN bad USING (day)) USING (stock_name) GROUP BY ALL
 """
+
+
+def daily_holdings_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers paid for their shares, and what those were worth, day by day."""
+    payloads = tables.quote_payloads(spark, data_dir)
+    return performance.daily_performance(cleaning.clean_trades(tables.trade_log(spark, data_dir), payloads), prices.parse_price_history(payloads))
+
+
+DAILY_HOLDINGS_PERFORMANCE_SQL = f"""
+WITH {HISTORY_CTE},
+e AS (
+  SELECT stock_name, 'buy' AS side, date * 1000 AS ms, pos, open AS needed FROM history WHERE open IS NOT NULL
+  UNION ALL SELECT stock_name, 'sell', date * 1000, pos, close FROM history WHERE close IS NOT NULL),
+t AS (
+  SELECT * FROM (
+    SELECT stock_name, side, quantity, CAST(floor(transaction_timestamp / 86400000) AS BIGINT) AS d,
+           (SELECT arg_min(needed, pos) FROM e WHERE e.stock_name = c.stock_name AND e.side = c.side AND e.ms <= c.transaction_timestamp) AS expected
+    FROM ({CLEAN_TRADES_SQL}) c WHERE reason IS NULL AND transaction_timestamp IS NOT NULL)
+  WHERE expected IS NOT NULL),
+flows AS (
+  SELECT stock_name, d, sum(CASE side WHEN 'buy' THEN quantity ELSE -quantity END) AS shares,
+         sum(CASE side WHEN 'buy' THEN quantity ELSE -quantity END * expected) AS paid
+  FROM t GROUP BY ALL),
+days AS (SELECT unnest(generate_series((SELECT min(d) FROM t), (SELECT max(d) FROM t))) AS d),
+held AS (
+  SELECT days.d, stock_name, sum(shares) AS shares, sum(paid) AS paid
+  FROM days JOIN flows ON flows.d <= days.d GROUP BY ALL),
+valued AS (
+  SELECT *, (SELECT arg_min(close, pos) FROM history h WHERE h.stock_name = held.stock_name AND h.close IS NOT NULL AND h.date // 86400 <= held.d) AS close
+  FROM held)
+SELECT CAST(make_timestamp(d * 86400000000) AS DATE) AS day, sum(paid) AS net_paid,
+       sum(shares * coalesce(close, 0)) AS market_value, sum(shares * coalesce(close, 0)) - sum(paid) AS profit
+FROM valued GROUP BY d
+"""
