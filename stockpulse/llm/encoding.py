@@ -42,20 +42,23 @@ def _byte_letters() -> dict[int, str]:
 
 
 class _Pieces(dict):
-    """Ids of pieces that the vocabulary's merges see alone."""
+    """Ids of pieces that the vocabulary's merges see alone; the mapping keeps those asked for by key."""
 
     def __init__(self, model):
         super().__init__()
         self.model, self.letters = model, _byte_letters()
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
+    def merged(self, piece: str) -> list[int]:
         if piece.isascii():  # letters or marks, which stand for themselves
             as_letters = piece.replace(" ", self.letters[32])
         else:
             as_letters = piece.encode().decode("latin-1").translate(self.letters)
-        ids = self[piece] = tuple([t.id for t in self.model.tokenize(as_letters)])
+        return [t.id for t in self.model.tokenize(as_letters)]
+
+    def __missing__(self, piece: str) -> array:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        ids = self[piece] = array("I", self.merged(piece))
         return ids
 
 
@@ -101,25 +104,25 @@ class Encoder(dict):
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _with_marks(self, word: bytes, letters: bytes, marks: str) -> int:
+        """Keep a word of letters and marks.  Its letters are a word of their own,
+        so that their ids are kept once, whatever marks follow them."""
+        if letters == word:
+            return self._keep(word, self.pieces.merged(word.decode()))
+        number = self[letters]
+        self.again[number] = 1
+        start = self.starts[number]
+        return self._keep(word, self.flat[start : start + self.counts[number]] + self.pieces[marks])
+
     def __missing__(self, word: bytes) -> int:
         if plain := _ASCII_WORD.fullmatch(word):
             letters, marks = plain.groups()
-            ids = self.pieces[(letters.lower() if self.drops_space else letters).decode()]
-            if marks:
-                ids += self.pieces[marks.decode()]
-            return self._keep(word, ids)
+            return self._with_marks(word, letters.lower() if self.drops_space else letters, marks.decode())
         text = word.decode()
         if plain := _PLAIN.fullmatch(text):
             space, letters, marks = plain.groups()
-            if self.drops_space:
-                ids = self.pieces[letters.lower()]
-            else:
-                ids = self.pieces[space + letters]
-            if marks:
-                ids += self.pieces[marks]
-        else:
-            ids = self._whole(text)
-        return self._keep(word, ids)
+            return self._with_marks(word, (letters.lower() if self.drops_space else space + letters).encode(), marks)
+        return self._keep(word, self._whole(text))
 
     def _words(self, text: bytes) -> list[bytes] | None:
         """The text in parts that no token spans; None if it must be encoded whole."""

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -30,6 +31,19 @@ def test_cached_words_give_the_tokenizers_ids(name, drops_space):
         assert encoder.encode(text.encode()).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name, drops_space", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_ids_of_a_word_are_cached_once(name, drops_space):
+    r, encoder = random.Random(2), Encoder(tokenizer_path(name), drops_space)
+    text = " ".join("".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(20_000)).encode()
+    tracemalloc.start()
+    try:
+        encoder.encode(text)
+        kept = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert kept < 300 * len(encoder)
+
+
 @pytest.mark.parametrize("largest", [2, 300, 70_000, 2**32])
 def test_every_token_is_directly_readable(largest):
     ids = np.random.default_rng(0).integers(0, largest, 2000).astype(np.uint32)
